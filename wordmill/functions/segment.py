@@ -84,7 +84,9 @@ def sentence_spans(text: Column, pattern: str = SENTENCE_PATTERN) -> Column:
             [[{"begin": b, "end": e, "result": s} for b, e, s in find_sentences(t, pattern)] for t in texts]
         )
 
-    return _sentences(text)
+    # Kept non-deterministic so the optimizer evaluates it once, in its own projection,
+    # instead of inlining it into later expressions or higher-order function lambdas.
+    return _sentences.asNondeterministic()(text)
 
 
 def token_spans(sentences: Column, begins: Column, pattern: str = TOKEN_PATTERN) -> Column:
@@ -109,4 +111,6 @@ def token_spans(sentences: Column, begins: Column, pattern: str = TOKEN_PATTERN)
             )
         return pd.Series(rows)
 
-    return _tokens(sentences, begins)
+    # Kept non-deterministic so the optimizer evaluates it once, in its own projection,
+    # instead of inlining it into later expressions or higher-order function lambdas.
+    return _tokens.asNondeterministic()(sentences, begins)

@@ -41,11 +41,18 @@ def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
 
 
 def literal_map(pairs: list[tuple], key_type: str, value_type: str) -> Column:
-    """A literal ``map<key_type, value_type>`` from a bounded list of pairs."""
+    """A literal ``map<key_type, value_type>`` from a bounded list of pairs with unique keys.
+
+    Tuple values fill a struct value type field by field."""
     if not pairs:
         return F.create_map().cast(f"map<{key_type},{value_type}>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs]).cast(f"array<{key_type}>")
-    values = F.array(*[F.lit(v) for _, v in pairs]).cast(f"array<{value_type}>")
+    keys = F.lit([k for k, _ in pairs]).cast(f"array<{key_type}>")
+    first = pairs[0][1]
+    if isinstance(first, tuple):
+        fields = [F.lit([v[i] for _, v in pairs]) for i in range(len(first))]
+        values = F.arrays_zip(*fields).cast(f"array<{value_type}>")
+    else:
+        values = F.lit([v for _, v in pairs]).cast(f"array<{value_type}>")
     return F.map_from_arrays(keys, values)
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import split_space_words, utf16_length
 from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceDetector, Tokenizer
 from wordmill.operators.rows import document_rows, sentence_rows, token_rows
+from wordmill.operators.entities import EntityChunker, EntityTaggerModel
+from wordmill.operators.lookups import LemmatizerModel, PosTaggerModel, SpellChecker, SpellCheckerModel, StemmerModel
+from wordmill.operators.models import join_model
 from wordmill.operators.sentiment import LexiconSentimentModel
-from wordmill.sources.tables import read_table, tweet_texts
+from wordmill.sources.tables import dedupe, read_table, tweet_texts
 
 
 def base_chain() -> list:
@@ -87,3 +90,139 @@ def tweet_sentiment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = read_table(spark, data_dir, "lexicon")
     scored = PipelineModel(sentiment_chain(lexicon)).transform(texts(spark, data_dir))
     return sentence_sentiment_rows(scored, ["id"])
+
+
+def entity_chain(gazetteer: DataFrame) -> list:
+    """Document, sentence, token, gazetteer tagger and chunker."""
+    return base_chain() + [EntityTaggerModel.from_gazetteer(gazetteer), EntityChunker()]
+
+
+def tag_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    df = PipelineModel(base_chain() + [EntityTaggerModel.from_gazetteer(gazetteer)]).transform(texts(spark, data_dir))
+    rows = token_rows(df, ["id"], aligned=["ner"])
+    return rows.select("id", "sentence_idx", "token_idx", "token", F.col("ner").alias("tag"))
+
+
+def entity_rows(df: DataFrame, keys: list[str], entities: str = "entities") -> DataFrame:
+    """One row per entity: entity_idx, sentence_idx, begin, end, entity, type."""
+    rows = df.select(*keys, F.posexplode(entities).alias("entity_idx", "e"))
+    return rows.select(
+        *keys, F.col("entity_idx").cast("int"),
+        F.col("e.metadata")["sentence"].cast("int").alias("sentence_idx"),
+        F.col("e.begin").alias("begin"), F.col("e.end").alias("end"),
+        F.col("e.result").alias("entity"), F.col("e.metadata")["entity"].alias("type"),
+    )
+
+
+def chunk_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    df = PipelineModel(entity_chain(gazetteer)).transform(texts(spark, data_dir))
+    return entity_rows(df, ["id"])
+
+
+def spelling_model(spark: SparkSession, data_dir: str, annotated_texts: DataFrame) -> SpellCheckerModel:
+    """Fit the spelling dictionary on the tweets: word_vectors words with their frequency."""
+    words = read_table(spark, data_dir, "word_vectors").select("word")
+    return SpellChecker(words).fit(annotated_texts)
+
+
+def fit_spelling_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = spelling_model(spark, data_dir, annotated(spark, data_dir))
+    return model.model_table.where(F.col("freq") > 0)
+
+
+def correct_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = annotated(spark, data_dir)
+    checked = spelling_model(spark, data_dir, df).transform(df)
+    return token_rows(checked, ["id"], aligned=["checked"]).select("id", "sentence_idx", "token_idx", "token", "checked")
+
+
+def embed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors by a join of the token rows with the vector table on the lower-cased token.
+
+    The vector table is broadcast only below the checked row bound; the join keeps one row
+    per token (vector words are unique)."""
+    vectors = read_table(spark, data_dir, "word_vectors").select(F.col("word").alias("__w"), F.col("vector"))
+    rows = token_rows(annotated(spark, data_dir), ["id"]).withColumn("__w", F.lower("token"))
+    dim = F.lit(50)
+    joined = join_model(rows, vectors, "__w")
+    return joined.select(
+        "id", "sentence_idx", "token_idx", "token", F.col("vector").isNotNull().alias("known"),
+        F.coalesce(F.col("vector"), F.array_repeat(F.lit(0.0).cast("float"), dim)).alias("vector"),
+    )
+
+
+def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = PosTaggerModel.fit_corpus(read_table(spark, data_dir, "tagged_corpus"))
+    df = model.transform(annotated(spark, data_dir))
+    return token_rows(df, ["id"], aligned=["pos"]).select("id", "sentence_idx", "token_idx", "token", "pos")
+
+
+def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = LemmatizerModel.fit_corpus(read_table(spark, data_dir, "tagged_corpus"))
+    df = model.transform(annotated(spark, data_dir))
+    return token_rows(df, ["id"], aligned=["lemma"]).select("id", "sentence_idx", "token_idx", "token", "lemma")
+
+
+def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = StemmerModel().transform(annotated(spark, data_dir))
+    return token_rows(df, ["id"], aligned=["stem"]).select("id", "sentence_idx", "token_idx", "token", "stem")
+
+
+def explain_chain(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Fit the explain chain on the tweets: sentences, tokens, spelling, lemmas, stems, tags.
+
+    Lemmas, stems and tags are taken from the spelling-corrected tokens."""
+    base = PipelineModel(base_chain())
+    corpus = read_table(spark, data_dir, "tagged_corpus")
+    words = read_table(spark, data_dir, "word_vectors").select("word")
+    pipeline = Pipeline(stages=[
+        base,
+        SpellChecker(words),
+        LemmatizerModel.fit_corpus(corpus, inputCol="checked", outputCol="lemma"),
+        StemmerModel(inputCol="checked", outputCol="stem"),
+        PosTaggerModel.fit_corpus(corpus, inputCol="checked", outputCol="pos"),
+    ])
+    return pipeline.fit(texts(spark, data_dir))
+
+
+def tweet_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = explain_chain(spark, data_dir).transform(texts(spark, data_dir))
+    rows = token_rows(df, ["id"], aligned=["checked", "lemma", "stem", "pos"])
+    return rows.select("id", "sentence_idx", "token_idx", "begin", "end", "token", "checked", "lemma", "stem", "pos")
+
+
+def tweet_user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: distinct tweets, and their sentences by sentiment label.
+
+    Labels come from the in-row lexicon stage; the only shuffles are the tweet dedupe and
+    one aggregate per author, partially aggregated before it shuffles, so a prolific
+    author is pre-summed in every task."""
+    tweets = read_table(spark, data_dir, "tweets").where(F.col("Tweet_Id").isNotNull())
+    per_tweet = dedupe(tweets.select(F.col("Tweet_Id").alias("id"), F.col("Tweet_text").alias("text"), "user_name"), ["id"])
+    lexicon = read_table(spark, data_dir, "lexicon")
+    scored = PipelineModel(sentiment_chain(lexicon)).transform(per_tweet)
+    labels = F.col("sentiment.result")
+
+    def count_of(label: str):
+        return F.size(F.filter(labels, lambda x: x == label))
+
+    per_row = scored.select("user_name", count_of("positive").alias("p"), count_of("negative").alias("n"),
+                            count_of("neutral").alias("z"))
+    return per_row.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("tweets"), F.sum("p").cast("long").alias("positive"),
+        F.sum("n").cast("long").alias("negative"), F.sum("z").cast("long").alias("neutral"))
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the tweet sentiment chain, save it with its model tables, load it by path and
+    score the tweets with the loaded copy only."""
+    from wordmill.session import work_path
+
+    path = model_path or work_path(spark, "tweet-sentiment-model")
+    lexicon = read_table(spark, data_dir, "lexicon")
+    fitted = Pipeline(stages=sentiment_chain(lexicon)).fit(texts(spark, data_dir))
+    fitted.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    return sentence_sentiment_rows(loaded.transform(texts(spark, data_dir)), ["id"])
