@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordmill.functions.columns import evaluated_once
 from wordmill.functions.patterns import SENTENCE_PATTERN, TOKEN_PATTERN
 from wordmill.functions.segment import sentence_spans, token_spans
 
@@ -177,24 +178,36 @@ def with_nested_tokens(df: DataFrame, sentence: str = "sentence", token: str = "
                        out: str = "nested", aligned: list[str] | None = None) -> DataFrame:
     """Add ``out``: the row's token annotations grouped under their sentences.
 
-    ``out`` is ``array<struct<sentence_idx, sentence, tokens, <aligned>...>>``. Columns named
-    in ``aligned`` hold one annotation per token (corrections, lemmas, tags ...) and are
-    sliced the same way as the tokens. Tokens are in sentence order and every sentence holds
-    at least one token (a sentence starts at a non-space character, which is a token or
-    starts one), so each sentence's tokens are one slice, found with ``array_position`` on
-    a column of the tokens' sentence indices.
+    ``out`` is ``array<struct<sentence_idx, sentence, tokens, <aligned>...>>``, one entry per
+    sentence that has tokens, in order. Columns named in ``aligned`` hold one annotation per
+    token (corrections, lemmas, tags ...) and are sliced the same way as the tokens.
+
+    Tokens are in sentence order, so each sentence's tokens are one slice. The first and last
+    token index of every sentence come from two linear ``filter`` passes over the token
+    positions (a position where the sentence index changes), and are zipped with each other,
+    so the whole grouping is linear in the number of tokens.
     """
     aligned = aligned or []
-    sid = "__token_sentence"
-    df = df.withColumn(sid, F.transform(F.col(token), lambda t: t["metadata"]["sentence"].cast("int")))
-    n = F.size(F.col(token))
-
-    def one(s: Column, i: Column) -> Column:
-        first = F.greatest(F.array_position(F.col(sid), i).cast("int"), F.lit(1))
-        nxt = F.array_position(F.col(sid), i + 1).cast("int")
-        count = F.when(nxt > 0, nxt).otherwise(n + 1) - first
-        fields = [i.alias("sentence_idx"), s.alias("sentence"), F.slice(F.col(token), first, count).alias("tokens")]
-        fields += [F.slice(F.col(a), first, count).alias(a) for a in aligned]
+    tok, first, last = "__nest_token", "__nest_first", "__nest_last"
+    df = df.withColumn(tok, evaluated_once(F.col(token)))
+    df = df.withColumn("__nest_sentence", evaluated_once(F.col(sentence)))
+    for a in aligned:
+        df = df.withColumn(f"__nest_{a}", evaluated_once(F.col(a)))
+    n = F.size(F.col(tok))
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def sid(k: Column) -> Column:
+        return F.get(F.col(tok), k)["metadata"]["sentence"]
+
+    df = df.withColumn(first, evaluated_once(F.filter(idx, lambda k: (k == 0) | (sid(k) != sid(k - 1)))))
+    df = df.withColumn(last, evaluated_once(F.filter(idx, lambda k: (k == n - 1) | (sid(k) != sid(k + 1)))))
+
+    def one(f: Column, l: Column) -> Column:
+        i = sid(f).cast("int")
+        fields = [i.alias("sentence_idx"), F.get(F.col("__nest_sentence"), i).alias("sentence"),
+                  F.slice(F.col(tok), f + 1, l - f + 1).alias("tokens")]
+        fields += [F.slice(F.col(f"__nest_{a}"), f + 1, l - f + 1).alias(a) for a in aligned]
         return F.struct(*fields)
 
-    return df.withColumn(out, F.transform(F.col(sentence), one)).drop(sid)
+    nested = F.zip_with(F.col(first), F.col(last), one)
+    return df.withColumn(out, nested).drop(tok, first, last, "__nest_sentence", *[f"__nest_{a}" for a in aligned])

@@ -9,6 +9,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.functions.columns import evaluated_once
 from wordmill.functions.entities import entity_tags, phrase_index
 from wordmill.operators.annotation import annotation, empty_annotations
 from wordmill.operators.models import TableModel
@@ -54,7 +55,8 @@ class EntityChunker(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     A span starts at a ``B-`` tag or at an ``I-`` tag that continues nothing, extends over
     the following ``I-`` tags of the same type in the same sentence, and its text is cut
     from the original document from its first to its last token. Metadata holds
-    ``entity`` (the type), ``sentence`` and ``chunk`` (the span's index in the row).
+    ``entity`` (the type), ``sentence``, ``chunk`` (the span's index in the row) and
+    ``tokens`` (its tokens joined by single spaces).
     Built-in array functions only; no Python.
     """
 
@@ -69,28 +71,40 @@ class EntityChunker(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        ner = F.col(self.getOrDefault("nerCol"))
         text = F.get(F.col(self.getOrDefault("documentCol")), 0)["result"]
-        typ, sid, cont = "__chunk_type", "__chunk_sentence", "__chunk_cont"
-        df = dataset.withColumn(typ, F.transform(ner, lambda a: F.when(a["result"] != "O", F.substring(a["result"], 3, 1 << 20))))
-        df = df.withColumn(sid, F.transform(ner, lambda a: a["metadata"]["sentence"]))
+        tags, starts, ends = "__chunk_ner", "__chunk_starts", "__chunk_ends"
+        df = dataset.withColumn(tags, evaluated_once(F.col(self.getOrDefault("nerCol"))))
+        ner = F.col(tags)
         n = F.size(ner)
         idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-        df = df.withColumn(cont, F.transform(idx, lambda k: (k > 0) & F.coalesce(
-            F.get(ner, k)["result"].startswith("I-")
-            & (F.get(F.col(typ), k - 1) == F.get(F.col(typ), k))
-            & (F.get(F.col(sid), k - 1) == F.get(F.col(sid), k)), F.lit(False))))
-        starts = F.filter(idx, lambda k: F.get(F.col(typ), k).isNotNull() & ~F.get(F.col(cont), k))
-
-        def span(i: Column, c: Column) -> Column:
-            p = F.array_position(F.slice(F.col(cont), i + 2, n), False).cast("int")
-            last = F.when((i + 2 > n) | (p == 0), n - 1).otherwise(i + p - 1)
-            first_tok, last_tok = F.get(ner, i), F.get(ner, last)
-            begin, end = first_tok["begin"], last_tok["end"]
-            return annotation(
-                "chunk", begin, end, F.substring(text, begin + 1, end - begin + 1),
-                F.create_map(F.lit("entity"), F.get(F.col(typ), i), F.lit("sentence"), first_tok["metadata"]["sentence"],
-                             F.lit("chunk"), c.cast("string")))
 
-        out = F.coalesce(F.transform(starts, span), empty_annotations())
-        return df.withColumn(self.getOrDefault("outputCol"), out).drop(typ, sid, cont)
+        def tag(k: Column) -> Column:
+            return F.get(ner, k)["result"]
+
+        def kind(k: Column) -> Column:
+            return F.substring(tag(k), 3, 1 << 20)
+
+        def continues(k: Column) -> Column:
+            """Token k continues the span of token k - 1."""
+            return F.coalesce(
+                (k > 0) & (k < n) & tag(k).startswith("I-") & (tag(k - 1) != "O") & (kind(k - 1) == kind(k))
+                & (F.get(ner, k - 1)["metadata"]["sentence"] == F.get(ner, k)["metadata"]["sentence"]),
+                F.lit(False))
+
+        # Spans are contiguous and disjoint, so the i-th start pairs with the i-th end.
+        df = df.withColumn(starts, evaluated_once(F.filter(idx, lambda k: (tag(k) != "O") & ~continues(k))))
+        df = df.withColumn(ends, evaluated_once(F.filter(idx, lambda k: (tag(k) != "O") & ~continues(k + 1))))
+
+        def span(s: Column, e: Column) -> Column:
+            first_tok, last_tok = F.get(ner, s), F.get(ner, e)
+            begin, end = first_tok["begin"], last_tok["end"]
+            name = F.array_join(F.transform(F.slice(ner, s + 1, e - s + 1), lambda a: a["metadata"]["word"]), " ")
+            return F.struct(begin.alias("b"), end.alias("e"), kind(s).alias("t"),
+                            first_tok["metadata"]["sentence"].alias("s"), name.alias("name"))
+
+        spans = F.zip_with(F.col(starts), F.col(ends), span)
+        out = F.transform(spans, lambda x, c: annotation(
+            "chunk", x["b"], x["e"], F.substring(text, x["b"] + 1, x["e"] - x["b"] + 1),
+            F.create_map(F.lit("entity"), x["t"], F.lit("sentence"), x["s"], F.lit("chunk"), c.cast("string"),
+                         F.lit("tokens"), x["name"])))
+        return df.withColumn(self.getOrDefault("outputCol"), F.coalesce(out, empty_annotations())).drop(tags, starts, ends)
