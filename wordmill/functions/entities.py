@@ -13,7 +13,7 @@ gazetteer travels with the UDF only after its size has been checked.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,7 @@ def tag_tokens(tokens: list[str], sentence_ids: list[int], index: dict[tuple[str
 
 def entity_tags(tokens: Column, sentence_ids: Column, index: dict[tuple[str, ...], str]) -> Column:
     """``array<string>`` of IOB2 tags aligned with ``tokens``."""
+    _ship()
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def _tags(token_lists: pd.Series, sentence_lists: pd.Series) -> pd.Series:
@@ -100,3 +101,12 @@ def entity_tags(tokens: Column, sentence_ids: Column, index: dict[tuple[str, ...
     # Kept non-deterministic so the optimizer evaluates it once, in its own projection,
     # instead of inlining it into later expressions or higher-order function lambdas.
     return _tags.asNondeterministic()(tokens, sentence_ids)
+
+
+def _ship() -> None:
+    """Make this package importable by the Python workers that run the UDF."""
+    from wordmill.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)

@@ -6,7 +6,7 @@ import gzip
 import zlib
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,9 +66,19 @@ def gunzip(data: bytes | None) -> str | None:
 
 def gunzip_text(packed: Column) -> Column:
     """Text of a gzip-compressed binary column; null where the bytes are not valid gzip."""
+    _ship()
 
     @F.pandas_udf(T.StringType())
     def _gunzip(values: pd.Series) -> pd.Series:
         return values.map(gunzip)
 
     return _gunzip(packed)
+
+
+def _ship() -> None:
+    """Make this package importable by the Python workers that run the UDF."""
+    from wordmill.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)

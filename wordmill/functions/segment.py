@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pandas as pd
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,7 @@ def find_tokens(
 
 def sentence_spans(text: Column, pattern: str = SENTENCE_PATTERN) -> Column:
     """``array<struct<begin, end, result>>`` of the sentences of ``text``; empty for null."""
+    _ship()
 
     @F.pandas_udf(SPANS)
     def _sentences(texts: pd.Series) -> pd.Series:
@@ -95,6 +96,7 @@ def token_spans(sentences: Column, begins: Column, pattern: str = TOKEN_PATTERN)
     ``sentences`` is the array of sentence strings and ``begins`` their start offsets in the
     original text, so token offsets are offsets into the original text.
     """
+    _ship()
 
     @F.pandas_udf(TOKEN_SPANS)
     def _tokens(sentence_lists: pd.Series, begin_lists: pd.Series) -> pd.Series:
@@ -114,3 +116,12 @@ def token_spans(sentences: Column, begins: Column, pattern: str = TOKEN_PATTERN)
     # Kept non-deterministic so the optimizer evaluates it once, in its own projection,
     # instead of inlining it into later expressions or higher-order function lambdas.
     return _tokens.asNondeterministic()(sentences, begins)
+
+
+def _ship() -> None:
+    """Make this package importable by the Python workers that run the UDF."""
+    from wordmill.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)

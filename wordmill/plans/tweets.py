@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordmill.functions.text import split_space_words, utf16_length
 from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceDetector, Tokenizer
@@ -13,7 +14,8 @@ from wordmill.operators.entities import EntityChunker, EntityTaggerModel
 from wordmill.operators.lookups import LemmatizerModel, PosTaggerModel, SpellChecker, SpellCheckerModel, StemmerModel
 from wordmill.operators.models import join_model
 from wordmill.operators.sentiment import LexiconSentimentModel
-from wordmill.sources.tables import dedupe, read_table, tweet_texts
+from wordmill.sinks import files
+from wordmill.sources.tables import TWEETS_SCHEMA, dedupe, read_csv_strings, read_table, tweet_texts
 
 
 def base_chain() -> list:
@@ -226,3 +228,32 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | No
     fitted.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     return sentence_sentiment_rows(loaded.transform(texts(spark, data_dir)), ["id"])
+
+
+SENTIMENT_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("sentence_idx", T.IntegerType()),
+    T.StructField("sentence", T.StringType()), T.StructField("score", T.IntegerType()),
+    T.StructField("sentiment", T.StringType()),
+])
+TOKENS_TEXT_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("text", T.StringType()), T.StructField("tokens_text", T.StringType()),
+])
+
+
+def tweet_sentiment(spark: SparkSession, tweets_csv: str, lexicon: DataFrame, out_path: str) -> DataFrame:
+    """Read a tweets CSV export (header, every column a string), keep (id, text), label
+    every sentence with the lexicon and write the rows as CSV; returns them read back."""
+    tweets = read_csv_strings(spark, tweets_csv, TWEETS_SCHEMA)
+    scored = PipelineModel(sentiment_chain(lexicon)).transform(tweet_texts(tweets))
+    files.write_csv(sentence_sentiment_rows(scored, ["id"]), out_path)
+    return files.read_csv(spark, out_path, SENTIMENT_SCHEMA)
+
+
+def csv_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write (id, text, tokens as text) of every distinct tweet as CSV and read it back."""
+    from wordmill.session import work_path
+
+    out_path = out_path or work_path(spark, "tweets-csv")
+    df = Finisher(inputCols=["token"]).transform(annotated(spark, data_dir))
+    files.write_csv(df.select("id", "text", F.col("finished_token").cast("string").alias("tokens_text")), out_path)
+    return files.read_csv(spark, out_path, TOKENS_TEXT_SCHEMA)
