@@ -125,3 +125,52 @@ def table_insert(spark: SparkSession, data_dir: str, name: str | None = None) ->
     files.table_insert(read_table(spark, data_dir, "tweets").select("Tweet_Id", "Tweet_text"), name)
     files.table_insert(drops(spark, data_dir).select("id", "text"), name)
     return spark.table(name)
+
+
+# DuckDB SQL stating what some of these jobs return, over the tables as views.
+UNION_ALL_SQL = """
+SELECT 'tweets' AS source, Tweet_Id AS id, Tweet_text AS text FROM tweets
+UNION ALL
+SELECT 'post_drops' AS source, id, text FROM post_drops
+"""
+
+DISTINCT_LINES_SQL = """
+SELECT DISTINCT unnest(string_split(text, chr(10))) AS line FROM post_drops WHERE text IS NOT NULL
+"""
+
+TABLE_OVERWRITE_SQL = """
+SELECT * FROM tweets WHERE lang = 'en'
+"""
+
+TABLE_INSERT_SQL = """
+SELECT Tweet_Id AS id, Tweet_text AS text FROM tweets
+UNION ALL
+SELECT id, text FROM post_drops
+"""
+
+GZIP_SINK_SQL = """
+SELECT drop_file, id, text, landed_at FROM post_drops
+"""
+
+POST_DROP_VALIDATION_SQL = """
+WITH files AS (
+  SELECT drop_file, count(*) AS rows,
+         CAST(sum(CASE WHEN id IS NULL OR regexp_matches(id, '^\\s*$') THEN 1 ELSE 0 END) AS BIGINT) AS missing_id,
+         CAST(sum(CASE WHEN text IS NULL OR regexp_matches(text, '^\\s*$') THEN 1 ELSE 0 END) AS BIGINT) AS missing_text,
+         min(landed_at) AS landed_at
+  FROM post_drops GROUP BY drop_file),
+ids AS (
+  SELECT p.drop_file, p.id, count(*) AS n, min(f.landed_at) AS file_at
+  FROM post_drops p JOIN files f ON p.drop_file = f.drop_file
+  WHERE p.id IS NOT NULL AND NOT regexp_matches(p.id, '^\\s*$')
+  GROUP BY p.drop_file, p.id),
+first_seen AS (SELECT id, min(file_at) AS first_at FROM ids GROUP BY id),
+flags AS (
+  SELECT i.drop_file,
+         CAST(sum(CASE WHEN i.n > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeated_ids,
+         CAST(sum(CASE WHEN s.first_at < i.file_at THEN 1 ELSE 0 END) AS BIGINT) AS seen_before
+  FROM ids i JOIN first_seen s ON i.id = s.id GROUP BY i.drop_file)
+SELECT f.drop_file, f.rows, f.missing_id, f.missing_text,
+       coalesce(g.repeated_ids, 0) AS repeated_ids, coalesce(g.seen_before, 0) AS seen_before, f.landed_at
+FROM files f LEFT JOIN flags g ON f.drop_file = g.drop_file
+"""

@@ -36,3 +36,13 @@ def gunzip_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     df = payloads(spark, data_dir).where(F.col("packed").isNotNull()).select("payload_id", "packed")
     text = gunzip_text(F.col("packed"))
     return df.select("payload_id", text.alias("text")).withColumn("corrupt", F.col("text").isNull())
+
+
+# DuckDB SQL over the payloads table stating what explode_lines returns.
+EXPLODE_LINES_SQL = """
+WITH p AS (
+  SELECT payload_id, list_filter(regexp_split_to_array(payload, '[\\n\\r\\f]'), lambda x: x <> '') AS lines
+  FROM payloads WHERE kind = 'lines' AND payload IS NOT NULL)
+SELECT payload_id, CAST(unnest(generate_series(0, len(lines) - 1)) AS INTEGER) AS line_no, unnest(lines) AS line
+FROM p
+"""

@@ -36,3 +36,16 @@ def hourly_traffic_label_stream(spark: SparkSession, data_dir: str, out_path: st
     out_path = out_path or work_path(spark, "hourly-labels")
     return run_complete_to_folder(label_hours(stream), "hourly_traffic_label", out_path,
                                   checkpoint or out_path + "-checkpoint")
+
+
+# DuckDB SQL over the hourly_traffic table stating what hourly_traffic_label returns.
+HOURLY_TRAFFIC_LABEL_SQL = """
+SELECT "Date" || "H" AS eventId,
+       CASE WHEN sum(Trans) > 0 THEN 1 ELSE 0 END AS label,
+       CAST(sum(Users) AS BIGINT) AS Users,
+       CAST(sum(PagesViews) AS BIGINT) AS PagesViews,
+       CAST(sum(Bounces) AS BIGINT) AS Bounces,
+       CAST(sum(Clicks) AS BIGINT) AS Clicks
+FROM hourly_traffic
+GROUP BY "Date" || "H"
+"""

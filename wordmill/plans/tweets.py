@@ -11,7 +11,8 @@ from wordmill.functions.text import split_space_words, utf16_length
 from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceDetector, Tokenizer
 from wordmill.operators.rows import document_rows, sentence_rows, token_rows
 from wordmill.operators.entities import EntityChunker, EntityTaggerModel
-from wordmill.operators.lookups import LemmatizerModel, PosTaggerModel, SpellChecker, SpellCheckerModel, StemmerModel
+from wordmill.operators.lookups import (LemmatizerModel, PosTaggerModel, SpellChecker, SpellCheckerModel, StemmerModel,
+                                        WordEmbeddingsModel)
 from wordmill.operators.models import join_model
 from wordmill.operators.sentiment import LexiconSentimentModel
 from wordmill.sinks import files
@@ -257,3 +258,21 @@ def csv_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) ->
     df = Finisher(inputCols=["token"]).transform(annotated(spark, data_dir))
     files.write_csv(df.select("id", "text", F.col("finished_token").cast("string").alias("tokens_text")), out_path)
     return files.read_csv(spark, out_path, TOKENS_TEXT_SCHEMA)
+
+
+def model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The explain job with another model set: the fitted explain chain (spelling, lemmas,
+    stems, tags) plus word vectors from the vector table and gazetteer entity tags, one row
+    per token. Stages are swapped by building the chain from other model tables."""
+    vectors = read_table(spark, data_dir, "word_vectors")
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    explain = explain_chain(spark, data_dir)
+    extra = PipelineModel([
+        WordEmbeddingsModel(inputCol="checked", outputCol="embeddings").with_table(vectors.select("word", "vector")),
+        EntityTaggerModel.from_gazetteer(gazetteer),
+    ])
+    df = extra.transform(explain.transform(texts(spark, data_dir)))
+    rows = token_rows(df, ["id"], aligned=["checked", "lemma", "stem", "pos", "embeddings", "ner"])
+    return rows.select("id", "sentence_idx", "token_idx", "token", "checked", "lemma", "stem", "pos",
+                       (F.col("embeddings_annotation.metadata")["isOOV"] == "false").alias("known"),
+                       F.col("ner").alias("tag"))
