@@ -14,7 +14,9 @@ def evaluated_once(column: Column) -> Column:
     ``filter`` ...), where it is then re-evaluated for every array element: reading one
     element of a derived array inside a lambda becomes linear, and a loop over it
     quadratic. A projection holding a non-deterministic expression is never collapsed, so
-    wrapping the definition in this no-op condition (``rand`` is always below 2) keeps the
-    column materialised once per row.
+    wrapping the definition in this no-op condition keeps the
+    column materialised once per row. (A comparison with ``rand`` would not do: the optimizer
+    folds ``rand() < 2`` to true; a partition id compared with zero it cannot fold,
+    and unlike a row id it is allowed on streams.)
     """
-    return F.when(F.rand(0) < F.lit(2.0), column)
+    return F.when(F.spark_partition_id() >= F.lit(0), column)
