@@ -43,7 +43,8 @@ def word_count(spark: SparkSession, data_dir: str, out_path: str | None = None)
     counts = word_counts(drop_lines(spark, data_dir))
     files.write_text_lines(counts.select(F.format_string("(%s,%d)", "word", "count").alias("value")), out_path)
     back = files.read_text_lines(spark, out_path)
-    parsed = F.regexp_extract("value", r"^\((.*),(\d+)\)$", 1), F.regexp_extract("value", r"^\((.*),(\d+)\)$", 2)
+    line = r"(?s)^\((.*),(\d+)\)\z"
+    parsed = F.regexp_extract("value", line, 1), F.regexp_extract("value", line, 2)
     return back.select(parsed[0].alias("word"), parsed[1].cast("long").alias("count"))
 
 
