@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 import zlib
 
 import pandas as pd
@@ -40,17 +41,65 @@ def csv_malformed(line: Column) -> Column:
     return F.coalesce(line.isNotNull() & (line != "") & ~line.rlike(CSV_LINE), F.lit(False))
 
 
+class _Number(float):
+    """A JSON number that remembers how it was written."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, float(text))
+        number.text = text
+        return number
+
+
+class _Object(list):
+    """A JSON object as its (key, value) pairs in written order."""
+
+
+def _compact(value) -> str:
+    """Compact JSON text of a parsed value; numbers as written, keys in their order."""
+    if isinstance(value, _Number):
+        return value.text
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if value is None:
+        return "null"
+    if isinstance(value, str):
+        return json.dumps(value, ensure_ascii=False)
+    if not isinstance(value, _Object):
+        return "[" + ",".join(_compact(v) for v in value) + "]"
+    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(v) for k, v in value) + "}"
+
+
+def object_fields(payload: str | None) -> dict[str, str | None] | None:
+    """Top-level (key, value text) pairs of one JSON object; [] for blank, None if not an object."""
+    if payload is None or not payload.strip():
+        return {}
+    try:
+        parsed = json.loads(payload, parse_float=_Number, parse_int=_Number, object_pairs_hook=_Object)
+    except ValueError:
+        return None
+    if not isinstance(parsed, _Object):
+        return None
+    fields: dict[str, str | None] = {}
+    for key, value in parsed:
+        fields[key] = value if isinstance(value, str) else (None if value is None else _compact(value))
+    return fields
+
+
 def json_object_fields(payload: Column) -> Column:
     """Top-level fields of a JSON object as ``map<string,string>``.
 
     String values lose their quotes, JSON null becomes null, numbers and booleans are kept as
-    written, nested objects and arrays become compact JSON text. Null or blank payloads give
-    an empty map; anything that is not one JSON object gives null.
+    written, nested objects and arrays become compact JSON text with keys in their order.
+    Null or blank payloads give an empty map; anything that is not one JSON object gives
+    null. (Spark's JSON reader re-formats numbers, so this small parser runs as an Arrow UDF.)
     """
-    blank = payload.isNull() | (F.trim(payload) == "")
-    parsed = F.from_json(payload, "map<string,string>", {"mode": "PERMISSIVE"})
-    is_object = F.ltrim(payload).startswith("{")
-    return F.when(blank, F.create_map().cast("map<string,string>")).when(is_object, parsed)
+    _ship()
+
+    @F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+    def _fields(values: pd.Series) -> pd.Series:
+        return pd.Series([object_fields(v) for v in values])
+
+    return _fields(payload)
 
 
 def gunzip(data: bytes | None) -> str | None:
