@@ -80,3 +80,14 @@ def distinct_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def tweet_texts(tweets: DataFrame) -> DataFrame:
     """One ``(id, text)`` row per distinct Tweet_Id."""
     return distinct_texts(tweets.where(F.col("Tweet_Id").isNotNull()), "Tweet_Id", "Tweet_text")
+
+
+def text_projection(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, text)`` from any table: the central shape every annotation job starts from."""
+    return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+
+def sql_over_view(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Run ``sql`` against ``df`` registered as the temporary view ``view`` (batch or stream)."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)
