@@ -54,3 +54,16 @@ def test_mail_lines_and_raw(spark):
     assert len(latest) == 1 and latest[0].historyId == "7" and latest[0].sender == "ann.lee@example.com"
     decoded = mail.decode_raw(mail.latest_messages(parsed)).collect()[0]
     assert (decoded.display_name, decoded.subject, decoded.body) == ("Ann Lee", "Hi there", "Body?\r\nline")
+
+
+def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from wordmill.sinks import files
+
+    values = ["", " ", '"', '""', "a\r\nb", None, " x ", "a,b", 'say "hi"', "\\", 'a\\"b', '"q"', "x\r", "\n"]
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("t", T.StringType())])
+    path = str(tmp_path / "csv")
+    files.write_csv(spark.createDataFrame(list(enumerate(values)), schema), path)
+    back = {r.i: r.t for r in files.read_csv(spark, path, schema).collect()}
+    assert [back[i] for i in range(len(values))] == values

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wordmill.sources.tables import CSV_OPTIONS
+from wordmill.sources.tables import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 # Timestamps are written with microseconds so they read back unchanged.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -23,7 +23,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; quoting and escaping survive multi-line text, nothing is trimmed."""
-    df.write.mode("error").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("error").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

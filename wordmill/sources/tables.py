@@ -26,17 +26,19 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 # Options that make CSV text survive a round trip: quoted multi-line cells, doubled-quote
-# escaping, no trimming, null written unquoted-empty and empty text written as "".
-CSV_OPTIONS = {
+# escaping and no trimming. Null is written as an unquoted empty cell and empty text as "".
+# On reading, an unquoted empty cell becomes the null marker below (so it reads as null)
+# while a quoted empty cell stays empty text; the marker itself never occurs in text.
+_CSV_COMMON = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
 }
+CSV_WRITE_OPTIONS = {**_CSV_COMMON, "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {**_CSV_COMMON, "nullValue": "\u0000\u0001null", "emptyValue": ""}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +54,7 @@ def read_csv_strings(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def work_partitions(spark: SparkSession) -> int:
