@@ -58,3 +58,11 @@ def test_topic_landing_is_exactly_once(spark):
     assert landed.count() == 4
     assert landed.select("topic", "partition", "offset").distinct().count() == 4
     assert landed.where(F.col("offset") == 9).first().value == b"\xff"
+
+
+def test_hourly_labels_stream_equals_batch(spark, sf001):
+    from wordmill.plans import traffic
+
+    out = tempfile.mkdtemp(prefix="hourly-")
+    streamed = traffic.hourly_traffic_label_stream(spark, sf001, out + "/o", out + "/c")
+    assert sorted(streamed.collect()) == sorted(traffic.hourly_traffic_label(spark, sf001).collect())

@@ -26,7 +26,8 @@ def labelled_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_sentiment_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple[PipelineModel, str]:
     """Fit on the labelled tweets not held out, save the scoring chain; returns it and its path."""
     train = labelled_tweets(spark, data_dir).where(~F.col("held_out"))
-    model = classify.with_label_strings(classify.sentiment_classifier().fit(train))
+    thresholds = classify.balanced_thresholds(train)
+    model = classify.with_label_strings(classify.sentiment_classifier(thresholds=thresholds).fit(train))
     path = model_path or work_path(spark, "sentiment-classifier")
     scorer = classify.scoring_chain(model)
     scorer.write().overwrite().save(path)

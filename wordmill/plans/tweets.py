@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from wordmill.operators.lookups import (LemmatizerModel, PosTaggerModel, SpellCh
 from wordmill.operators.models import join_model
 from wordmill.operators.sentiment import LexiconSentimentModel
 from wordmill.sinks import files
-from wordmill.sources.tables import TWEETS_SCHEMA, dedupe, read_csv_strings, read_table, tweet_texts
+from wordmill.sources.tables import TWEETS_SCHEMA, dedupe, read_csv_strings, read_table, sql_over_view, tweet_texts
 
 
 def base_chain() -> list:
@@ -245,7 +247,9 @@ def tweet_sentiment(spark: SparkSession, tweets_csv: str, lexicon: DataFrame, ou
     """Read a tweets CSV export (header, every column a string), keep (id, text), label
     every sentence with the lexicon and write the rows as CSV; returns them read back."""
     tweets = read_csv_strings(spark, tweets_csv, TWEETS_SCHEMA)
-    scored = PipelineModel(sentiment_chain(lexicon)).transform(tweet_texts(tweets))
+    view = f"tweets_{uuid.uuid4().hex[:12]}"
+    texts = sql_over_view(tweets, view, f"SELECT Tweet_Id AS id, Tweet_text AS text FROM {view} WHERE Tweet_Id IS NOT NULL")
+    scored = PipelineModel(sentiment_chain(lexicon)).transform(dedupe(texts, ["id"]))
     files.write_csv(sentence_sentiment_rows(scored, ["id"]), out_path)
     return files.read_csv(spark, out_path, SENTIMENT_SCHEMA)
 
