@@ -66,3 +66,11 @@ def test_hourly_labels_stream_equals_batch(spark, sf001):
     out = tempfile.mkdtemp(prefix="hourly-")
     streamed = traffic.hourly_traffic_label_stream(spark, sf001, out + "/o", out + "/c")
     assert sorted(streamed.collect()) == sorted(traffic.hourly_traffic_label(spark, sf001).collect())
+
+
+def test_keyed_store_keeps_latest_row_within_a_batch(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/s"
+    store = KeyedStore(spark, path, ["id"], ["at"])
+    rows = spark.createDataFrame([("a", 2, "new"), ("a", 1, "old"), ("b", 1, "y")], "id string, at int, v string")
+    store.upsert(rows.repartition(3), 0)
+    assert sorted((r.id, r.v) for r in store.read().collect()) == [("a", "new"), ("b", "y")]

@@ -30,9 +30,18 @@ class KeyedStore:
                 return None
             raise
 
+    def latest_per_key(self, rows: DataFrame) -> DataFrame:
+        """One row per key: the one with the highest order columns (any one without them)."""
+        if not self.order:
+            return rows.dropDuplicates(self.key)
+        values = [c for c in rows.columns if c not in self.key]
+        ranked = F.struct(*[F.col(c) for c in self.order], F.struct(*values).alias("__v"))
+        best = rows.groupBy(*self.key).agg(F.max(ranked).alias("__b"))
+        return best.select(*self.key, *[F.col(f"__b.__v.{c}").alias(c) for c in values])
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Write ``rows`` as batch ``batch``; one row per key is kept from the batch."""
-        fresh = rows.dropDuplicates(self.key).withColumn(BATCH, F.lit(int(batch)).cast("long"))
+        """Write ``rows`` as batch ``batch``; per key the batch's highest-ordered row is kept."""
+        fresh = self.latest_per_key(rows).withColumn(BATCH, F.lit(int(batch)).cast("long"))
         stored = self._stored()
         if stored is not None:
             seen = stored.select(*self.key, *self.order, F.col(BATCH).alias("__seen"))
