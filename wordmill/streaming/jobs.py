@@ -19,6 +19,7 @@ from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceD
 from wordmill.operators.entities import EntityChunker, EntityTaggerModel
 from wordmill.operators.sentiment import LexiconSentimentModel
 from wordmill.sinks.keyed_store import KeyedStore
+from wordmill.sources.tables import work_partitions
 from wordmill.sources.topic import RECORD_KEYS, TopicSource, decoded, record_id
 from wordmill.streaming import runner
 from wordmill.streaming.landing import land_batch
@@ -31,7 +32,13 @@ def _base() -> list:
 
 
 def _topic_texts(spark: SparkSession, source: TopicSource) -> DataFrame:
-    return decoded(record_id(source.read_stream(spark)))
+    """Decoded records with ids, hash-partitioned on the record identity.
+
+    A topic partition holds every record of its message keys, so one hot key makes one
+    task do a large share of the annotation work; spreading records by (topic, partition,
+    offset) balances the CPU-heavy stages whatever the key distribution."""
+    spread = source.read_stream(spark).repartition(work_partitions(spark), *RECORD_KEYS)
+    return decoded(record_id(spread))
 
 
 def stream_sentiment(spark: SparkSession, source: TopicSource, lexicon: DataFrame, out_path: str,
@@ -79,7 +86,7 @@ def stream_enrich_store(spark: SparkSession, drop_folder: str, lexicon: DataFram
     stream = spark.readStream.schema(POSTS_SCHEMA).options(**CSV_OPTIONS) \
         .option("maxFilesPerTrigger", str(files_per_trigger)).csv(drop_folder)
     stream = stream.select("id", "text", F.col("_metadata.file_modification_time").alias("landed"),
-                           F.col("_metadata.file_name").alias("file"))
+                           F.col("_metadata.file_name").alias("file")).repartition(work_partitions(spark), "id")
     enriched = enrich_chain(lexicon, gazetteer).transform(stream).select(
         "id", "text", "finished_sentiment", "finished_entities", "landed", "file")
     store = KeyedStore(spark, out_path + "/store", ["id"], ["landed", "file"])
