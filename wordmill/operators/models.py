@@ -33,11 +33,14 @@ class ModelTooLarge(ValueError):
 
 
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    """Collect ``df`` only after checking that it holds at most ``limit`` rows."""
-    n = df.count()
-    if n > limit:
-        raise ModelTooLarge(f"{what} has {n} rows, more than the inline bound {limit}; use the join form")
-    return df.collect()
+    """Collect ``df``, which must hold at most ``limit`` rows.
+
+    At most ``limit + 1`` rows ever reach the driver: the extra row proves the bound is
+    exceeded, and the check and the fetch are one job."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ModelTooLarge(f"{what} has more than {limit} rows, the inline bound; use the join form")
+    return rows
 
 
 def literal_map(pairs: list[tuple], key_type: str, value_type: str) -> Column:
@@ -58,7 +61,8 @@ def literal_map(pairs: list[tuple], key_type: str, value_type: str) -> Column:
 
 def join_model(left: DataFrame, model: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a model table, broadcasting it only when its row count is below the bound."""
-    side = F.broadcast(model) if model.count() <= BROADCAST_ROWS else model
+    small = model.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    side = F.broadcast(model) if small else model
     return left.join(side, on=on, how=how)
 
 
