@@ -175,3 +175,14 @@ SELECT f.drop_file, f.rows, f.missing_id, f.missing_text,
        coalesce(g.repeated_ids, 0) AS repeated_ids, coalesce(g.seen_before, 0) AS seen_before, f.landed_at
 FROM files f LEFT JOIN flags g ON f.drop_file = g.drop_file
 """
+
+# DuckDB SQL over post_drops stating what total_length returns: lines split at LF, lengths in
+# code points and in UTF-16 units (one more unit for each character beyond U+FFFF).
+TOTAL_LENGTH_SQL = """
+WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM post_drops WHERE text IS NOT NULL)
+SELECT count(*) AS lines,
+       CAST(coalesce(sum(length(line)), 0) AS BIGINT) AS code_points,
+       CAST(coalesce(sum(length(line) + length(regexp_replace(line, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))), 0) AS BIGINT)
+         AS utf16_units
+FROM lines
+"""

@@ -280,3 +280,13 @@ def model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("id", "sentence_idx", "token_idx", "token", "checked", "lemma", "stem", "pos",
                        (F.col("embeddings_annotation.metadata")["isOOV"] == "false").alias("known"),
                        F.col("ner").alias("tag"))
+
+
+# DuckDB SQL over tweets stating what line_lengths returns (one row per distinct Tweet_Id).
+LINE_LENGTHS_SQL = """
+SELECT DISTINCT Tweet_Id AS id,
+       CAST(length(Tweet_text) AS INTEGER) AS length,
+       CAST(length(Tweet_text) + length(regexp_replace(Tweet_text, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER)
+         AS utf16_length
+FROM tweets WHERE Tweet_Id IS NOT NULL
+"""
