@@ -290,3 +290,35 @@ SELECT DISTINCT Tweet_Id AS id,
          AS utf16_length
 FROM tweets WHERE Tweet_Id IS NOT NULL
 """
+
+# DuckDB SQL over tweets and lexicon stating what the tweet sentiment job returns: sentences
+# and tokens by the same patterns, lexicon polarity summed over lower-cased tokens.
+TWEET_SENTIMENT_SQL = r"""
+WITH t AS (SELECT DISTINCT Tweet_Id AS id, Tweet_text AS text FROM tweets WHERE Tweet_Id IS NOT NULL),
+m AS (SELECT id, regexp_extract_all(text, '[^ \t\r\n][^\n]*?(?:[.!?][ \t\r\n]|\n|\z)') AS ms
+      FROM t WHERE text IS NOT NULL),
+s AS (SELECT id, unnest(generate_series(0, len(ms) - 1)) AS i, unnest(ms) AS raw FROM m),
+s2 AS (SELECT id, CAST(i AS INTEGER) AS sentence_idx, rtrim(raw, ' ' || chr(9) || chr(13) || chr(10)) AS sentence FROM s),
+tok AS (SELECT id, sentence_idx,
+               unnest(regexp_extract_all(sentence, '[\p{L}\p{N}]+(?:[''._:@-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\r\n]')) AS token
+        FROM s2),
+sc AS (SELECT tok.id, tok.sentence_idx, sum(coalesce(l.polarity, 0)) AS score
+       FROM tok LEFT JOIN lexicon l ON lower(tok.token) = l.word GROUP BY tok.id, tok.sentence_idx)
+SELECT s2.id, s2.sentence_idx, s2.sentence, CAST(coalesce(sc.score, 0) AS INTEGER) AS score,
+       CASE WHEN coalesce(sc.score, 0) > 0 THEN 'positive' WHEN coalesce(sc.score, 0) < 0 THEN 'negative'
+            ELSE 'neutral' END AS sentiment
+FROM s2 LEFT JOIN sc ON s2.id = sc.id AND s2.sentence_idx = sc.sentence_idx
+"""
+
+# DuckDB SQL stating what tweet_user_sentiment returns, built on the sentence labels above.
+TWEET_USER_SENTIMENT_SQL = r"""
+WITH labels AS (""" + TWEET_SENTIMENT_SQL + r"""),
+u AS (SELECT DISTINCT Tweet_Id AS id, user_name FROM tweets WHERE Tweet_Id IS NOT NULL)
+SELECT u.user_name,
+       CAST(count(DISTINCT u.id) AS BIGINT) AS tweets,
+       CAST(count(CASE WHEN labels.sentiment = 'positive' THEN 1 END) AS BIGINT) AS positive,
+       CAST(count(CASE WHEN labels.sentiment = 'negative' THEN 1 END) AS BIGINT) AS negative,
+       CAST(count(CASE WHEN labels.sentiment = 'neutral' THEN 1 END) AS BIGINT) AS neutral
+FROM u LEFT JOIN labels ON u.id = labels.id
+GROUP BY u.user_name
+"""
