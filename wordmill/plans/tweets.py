@@ -322,3 +322,15 @@ SELECT u.user_name,
 FROM u LEFT JOIN labels ON u.id = labels.id
 GROUP BY u.user_name
 """
+
+# DuckDB SQL over tweets stating what array_to_text returns: all tokens of all sentences in
+# order, joined by ', ' inside brackets.
+ARRAY_TO_TEXT_SQL = r"""
+WITH t AS (SELECT DISTINCT Tweet_Id AS id, Tweet_text AS text FROM tweets WHERE Tweet_Id IS NOT NULL),
+m AS (SELECT id, coalesce(regexp_extract_all(text, '[^ \t\r\n][^\n]*?(?:[.!?][ \t\r\n]|\n|\z)'), []) AS ms FROM t)
+SELECT id,
+       '[' || array_to_string(flatten(list_transform(ms, lambda s: regexp_extract_all(
+           rtrim(s, ' ' || chr(9) || chr(13) || chr(10)),
+           '[\p{L}\p{N}]+(?:[''._:@-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\r\n]'))), ', ') || ']' AS tokens_text
+FROM m
+"""
