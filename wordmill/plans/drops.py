@@ -186,3 +186,11 @@ SELECT count(*) AS lines,
          AS utf16_units
 FROM lines
 """
+
+# DuckDB SQL over post_drops stating what word_count returns (same word rule as split_words).
+WORD_COUNT_SQL = r"""
+WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM post_drops WHERE text IS NOT NULL),
+w AS (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT word, count(*) AS count FROM w GROUP BY word
+"""

@@ -334,3 +334,18 @@ SELECT id,
            '[\p{L}\p{N}]+(?:[''._:@-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\r\n]'))), ', ') || ']' AS tokens_text
 FROM m
 """
+
+# DuckDB SQL over tweets stating what split_words returns: lines at LF; words at single
+# spaces after trailing spaces are removed; an empty line is one empty word, an all-space
+# line has none.
+SPLIT_WORDS_SQL = r"""
+WITH t AS (SELECT DISTINCT Tweet_Id AS id, Tweet_text AS text FROM tweets WHERE Tweet_Id IS NOT NULL AND Tweet_text IS NOT NULL),
+l AS (SELECT id, string_split(text, chr(10)) AS ls FROM t),
+l2 AS (SELECT id, unnest(generate_series(0, len(ls) - 1)) AS line_no, unnest(ls) AS line FROM l),
+w AS (SELECT id, line_no,
+             CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(line, ' '), ' ') END AS ws FROM l2)
+SELECT id, CAST(line_no AS INTEGER) AS line_no, CAST(unnest(generate_series(0, len(ws) - 1)) AS INTEGER) AS word_no,
+       unnest(ws) AS word
+FROM w
+"""
