@@ -349,3 +349,44 @@ SELECT id, CAST(line_no AS INTEGER) AS line_no, CAST(unnest(generate_series(0, l
        unnest(ws) AS word
 FROM w
 """
+
+# DuckDB SQL naming every token of every distinct tweet: (id, sentence_idx, token_idx, token).
+TWEET_TOKENS_SQL = r"""
+WITH t AS (SELECT DISTINCT Tweet_Id AS id, Tweet_text AS text FROM tweets WHERE Tweet_Id IS NOT NULL),
+m AS (SELECT id, regexp_extract_all(text, '[^ \t\r\n][^\n]*?(?:[.!?][ \t\r\n]|\n|\z)') AS ms FROM t WHERE text IS NOT NULL),
+s AS (SELECT id, unnest(generate_series(0, len(ms) - 1)) AS sentence_idx, unnest(ms) AS raw FROM m),
+k AS (SELECT id, sentence_idx, regexp_extract_all(rtrim(raw, ' ' || chr(9) || chr(13) || chr(10)),
+             '[\p{L}\p{N}]+(?:[''._:@-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\r\n]') AS ts FROM s)
+SELECT id, CAST(sentence_idx AS INTEGER) AS sentence_idx, CAST(unnest(generate_series(0, len(ts) - 1)) AS INTEGER) AS token_idx,
+       unnest(ts) AS token
+FROM k
+"""
+
+# DuckDB SQL stating what fit_spelling_dictionary returns.
+FIT_SPELLING_DICTIONARY_SQL = r"""
+WITH tok AS (""" + TWEET_TOKENS_SQL + r"""),
+c AS (SELECT lower(token) AS w, count(*) AS n FROM tok GROUP BY lower(token))
+SELECT v.word, CAST(c.n AS BIGINT) AS freq FROM word_vectors v JOIN c ON c.w = v.word
+"""
+
+# DuckDB SQL stating what tag_parts_of_speech returns: exact word's most frequent tag, else
+# the lower-cased word's, else NN; ties to the alphabetically first tag.
+TAG_PARTS_OF_SPEECH_SQL = r"""
+WITH tok AS (""" + TWEET_TOKENS_SQL + r"""),
+e AS (SELECT word AS k, arg_min(pos, (-n, pos)) AS tag FROM
+        (SELECT word, pos, count(*) AS n FROM tagged_corpus GROUP BY word, pos) GROUP BY word),
+l AS (SELECT lw AS k, arg_min(pos, (-n, pos)) AS tag FROM
+        (SELECT lower(word) AS lw, pos, count(*) AS n FROM tagged_corpus GROUP BY lower(word), pos) GROUP BY lw)
+SELECT tok.id, tok.sentence_idx, tok.token_idx, tok.token, coalesce(e.tag, l.tag, 'NN') AS pos
+FROM tok LEFT JOIN e ON e.k = tok.token LEFT JOIN l ON l.k = lower(tok.token)
+"""
+
+# DuckDB SQL stating what lemmatize returns.
+LEMMATIZE_SQL = r"""
+WITH tok AS (""" + TWEET_TOKENS_SQL + r"""),
+l AS (SELECT lw AS k, arg_min(lemma, (-n, lemma)) AS lemma FROM
+        (SELECT lower(word) AS lw, lemma, count(*) AS n FROM tagged_corpus WHERE lemma IS NOT NULL
+         GROUP BY lower(word), lemma) GROUP BY lw)
+SELECT tok.id, tok.sentence_idx, tok.token_idx, tok.token, coalesce(l.lemma, tok.token) AS lemma
+FROM tok LEFT JOIN l ON l.k = lower(tok.token)
+"""
