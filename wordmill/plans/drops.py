@@ -150,7 +150,7 @@ SELECT id, text FROM post_drops
 """
 
 GZIP_SINK_SQL = """
-SELECT drop_file, id, text, landed_at FROM post_drops
+SELECT drop_file, id, text, timezone('UTC', landed_at) AS landed_at FROM post_drops
 """
 
 POST_DROP_VALIDATION_SQL = """
@@ -172,7 +172,8 @@ flags AS (
          CAST(sum(CASE WHEN s.first_at < i.file_at THEN 1 ELSE 0 END) AS BIGINT) AS seen_before
   FROM ids i JOIN first_seen s ON i.id = s.id GROUP BY i.drop_file)
 SELECT f.drop_file, f.rows, f.missing_id, f.missing_text,
-       coalesce(g.repeated_ids, 0) AS repeated_ids, coalesce(g.seen_before, 0) AS seen_before, f.landed_at
+       coalesce(g.repeated_ids, 0) AS repeated_ids, coalesce(g.seen_before, 0) AS seen_before,
+       timezone('UTC', f.landed_at) AS landed_at
 FROM files f LEFT JOIN flags g ON f.drop_file = g.drop_file
 """
 
