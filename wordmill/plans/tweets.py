@@ -390,3 +390,12 @@ l AS (SELECT lw AS k, arg_min(lemma, (-n, lemma)) AS lemma FROM
 SELECT tok.id, tok.sentence_idx, tok.token_idx, tok.token, coalesce(l.lemma, tok.token) AS lemma
 FROM tok LEFT JOIN l ON l.k = lower(tok.token)
 """
+
+# DuckDB SQL stating what embed_tokens returns: the vector of the lower-cased token, else
+# 50 zeros.
+EMBED_TOKENS_SQL = r"""
+WITH tok AS (""" + TWEET_TOKENS_SQL + r""")
+SELECT tok.id, tok.sentence_idx, tok.token_idx, tok.token, v.vector IS NOT NULL AS known,
+       coalesce(v.vector, list_transform(range(50), lambda i: CAST(0 AS FLOAT))) AS vector
+FROM tok LEFT JOIN word_vectors v ON v.word = lower(tok.token)
+"""
