@@ -93,3 +93,27 @@ def mailbox_sender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_thread.groupBy("sender").agg(
         F.sum("m").cast("long").alias("messages"), F.sum("u").cast("long").alias("unread"),
         F.count("threadId").alias("threads"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+
+
+# DuckDB SQL over mail_export stating what json_corrupt_records returns.
+JSON_CORRUPT_RECORDS_SQL = r"""
+WITH l AS (SELECT export_file, line_no, line,
+                  json_valid(line) AND ltrim(line) LIKE '{%' AS ok
+           FROM mail_export WHERE NOT regexp_matches(line, '^\s*$')),
+good AS (SELECT export_file, line_no, line FROM l WHERE ok),
+parsed AS (
+  SELECT export_file, line_no,
+         json_extract_string(line, '$.historyId') AS historyId,
+         json_extract_string(line, '$.id') AS id,
+         json_extract_string(line, '$.internalDate') AS internalDate,
+         CAST(json_extract(line, '$.labelIds') AS VARCHAR[]) AS labelIds,
+         json_extract_string(line, '$.raw') AS raw,
+         CAST(json_extract(line, '$.sizeEstimate') AS INTEGER) AS sizeEstimate,
+         json_extract_string(line, '$.snippet') AS snippet,
+         json_extract_string(line, '$.threadId') AS threadId,
+         CAST(NULL AS VARCHAR) AS _corrupt_record
+  FROM good)
+SELECT * FROM parsed
+UNION ALL
+SELECT export_file, line_no, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, line FROM l WHERE NOT ok
+"""
