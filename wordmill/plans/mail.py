@@ -117,3 +117,32 @@ SELECT * FROM parsed
 UNION ALL
 SELECT export_file, line_no, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, line FROM l WHERE NOT ok
 """
+
+
+# DuckDB SQL over mail_export stating what mailbox_search returns for its default address:
+# the latest version of each message, its From address decoded from raw, unread only.
+MAILBOX_SEARCH_SQL = r"""
+WITH l AS (SELECT export_file, line_no, line FROM mail_export WHERE json_valid(line) AND ltrim(line) LIKE '{%'),
+m AS (SELECT export_file, line_no,
+             json_extract_string(line, '$.id') AS id,
+             json_extract_string(line, '$.historyId') AS historyId,
+             json_extract_string(line, '$.threadId') AS threadId,
+             json_extract_string(line, '$.internalDate') AS internalDate,
+             CAST(json_extract(line, '$.labelIds') AS VARCHAR[]) AS labelIds,
+             json_extract_string(line, '$.raw') AS raw
+      FROM l),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce(TRY_CAST(historyId AS HUGEINT), -1) DESC,
+                                         export_file DESC, line_no DESC) AS r
+           FROM m WHERE id IS NOT NULL),
+latest AS (SELECT * FROM ranked WHERE r = 1),
+b AS (SELECT id, threadId, internalDate, labelIds,
+             CASE WHEN raw IS NULL THEN NULL ELSE decode(from_base64(rpad(replace(replace(raw, '-', '+'), '_', '/'),
+                  CAST(ceil(length(raw) / 4.0) * 4 AS INTEGER), '='))) END AS msg
+      FROM latest),
+h AS (SELECT *, split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1) AS head FROM b),
+f AS (SELECT *, trim(regexp_extract(head, '(?i)(?:^|\r\n)From:([^\r\n]*)', 1)) AS from_value FROM h)
+SELECT id, threadId, internalDate FROM f
+WHERE lower(trim(CASE WHEN regexp_matches(from_value, '<[^>]*>') THEN regexp_extract(from_value, '<([^>]*)>', 1)
+                      ELSE from_value END)) = 'alerts@notify.belba.example'
+  AND coalesce(list_contains(labelIds, 'UNREAD'), false)
+"""
