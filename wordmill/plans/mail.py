@@ -179,3 +179,43 @@ SELECT historyId, id, internalDate, labelIds, raw, sizeEstimate, snippet, thread
                                  ELSE from_value END)) END AS sender
 FROM f WHERE id IN (SELECT threadId FROM latest WHERE threadId IS NOT NULL)
 """
+
+
+# DuckDB SQL over mail_export stating what mail_raw_decode returns for the latest version of
+# each message: sender, display name, subject, date and body of its raw field.
+MAIL_RAW_DECODE_SQL = r"""
+WITH l AS (SELECT export_file, line_no, line FROM mail_export WHERE json_valid(line) AND ltrim(line) LIKE '{%'),
+m AS (SELECT export_file, line_no,
+             json_extract_string(line, '$.historyId') AS historyId,
+             json_extract_string(line, '$.id') AS id,
+             json_extract_string(line, '$.internalDate') AS internalDate,
+             CAST(json_extract(line, '$.labelIds') AS VARCHAR[]) AS labelIds,
+             json_extract_string(line, '$.raw') AS raw,
+             CAST(json_extract(line, '$.sizeEstimate') AS INTEGER) AS sizeEstimate,
+             json_extract_string(line, '$.snippet') AS snippet,
+             json_extract_string(line, '$.threadId') AS threadId
+      FROM l),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce(TRY_CAST(historyId AS HUGEINT), -1) DESC,
+                                         export_file DESC, line_no DESC) AS r
+           FROM m WHERE id IS NOT NULL),
+latest AS (SELECT * FROM ranked WHERE r = 1),
+b AS (SELECT *, CASE WHEN raw IS NULL THEN NULL ELSE decode(from_base64(rpad(replace(replace(raw, '-', '+'), '_', '/'),
+                  CAST(ceil(length(raw) / 4.0) * 4 AS INTEGER), '='))) END AS msg
+      FROM latest),
+f AS (SELECT *, trim(regexp_extract(split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1),
+                                    '(?i)(?:^|\r\n)From:([^\r\n]*)', 1)) AS from_value,
+             regexp_matches(split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1), '(?i)(?:^|\r\n)From:') AS has_from
+      FROM b),
+g AS (SELECT *, split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1) AS head,
+             instr(msg, chr(13) || chr(10) || chr(13) || chr(10)) AS cut FROM f)
+SELECT id,
+       CASE WHEN has_from THEN lower(trim(CASE WHEN regexp_matches(from_value, '<[^>]*>')
+            THEN regexp_extract(from_value, '<([^>]*)>', 1) ELSE from_value END)) END AS sender,
+       CASE WHEN has_from AND regexp_matches(from_value, '<')
+                 AND length(regexp_replace(trim(regexp_extract(from_value, '^([^<]*)<', 1)), '^"(.*)"$', '\1')) > 0
+            THEN regexp_replace(trim(regexp_extract(from_value, '^([^<]*)<', 1)), '^"(.*)"$', '\1') END AS display_name,
+       CASE WHEN regexp_matches(head, '(?i)(?:^|\r\n)Subject:') THEN trim(regexp_extract(head, '(?i)(?:^|\r\n)Subject:([^\r\n]*)', 1)) END AS subject,
+       CASE WHEN regexp_matches(head, '(?i)(?:^|\r\n)Date:') THEN trim(regexp_extract(head, '(?i)(?:^|\r\n)Date:([^\r\n]*)', 1)) END AS date,
+       CASE WHEN cut > 0 THEN substring(msg, cut + 4) END AS body
+FROM g
+"""
