@@ -107,17 +107,32 @@ def _sketches(width: int):
     return run
 
 
+class _Sets(dict):
+    """Shingle sets of texts; forgets all when they fill ``most`` bytes, so long texts are safe."""
+
+    def __init__(self, width: int, most: int = 64_000_000):
+        super().__init__()
+        self.width, self.most, self.held = width, most, 0
+
+    def __missing__(self, text: bytes) -> np.ndarray:
+        found = shingle_hashes(text, self.width)
+        self.held += len(text) + found.nbytes
+        if self.held > self.most:
+            self.clear()
+            self.held = len(text) + found.nbytes
+        self[text] = found
+        return found
+
+
 def _confirmed(width: int, percent: int):
     """Keeps the pairs whose full shingle sets overlap enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, right = None, None
+        sets = _Sets(width)
         for batch in batches:
             kept = []
             for a, b in zip(batch.column("text"), batch.column("other_text"), strict=True):
-                left, other = shingle_hashes(a.as_py(), width), b.as_py()
-                if last is None or other != last:
-                    last, right = other, shingle_hashes(other, width)
+                left, right = sets[a.as_py()], sets[b.as_py()]
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 kept.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["id", "other"]).filter(pa.array(kept, pa.bool_()))
@@ -143,6 +158,48 @@ def _largest_distance(percent: int) -> int:
     return int(HASHES * p + 6 * (HASHES * p * (1 - p)) ** 0.5)
 
 
+def _divided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(id, root, bits0, bits1)`` of the members of buckets that hold several components."""
+    own = Window.partitionBy("key")
+    rooted = buckets.select("key", "me", F.col("me.id").alias("node")).join(labels, "node", "left").select(
+        "key", "me", F.coalesce("component", "node").alias("root"))
+    return (rooted.withColumn("low", F.min("root").over(own)).withColumn("high", F.max("root").over(own))
+            .where("low <> high").select("me.*", "root").distinct())
+
+
+def _listed(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_hashes(text.as_py(), width).view(np.int64) for text in batch.column("text")]
+            yield batch.drop_columns(["text"]).append_column("shingles", pa.array(found, pa.list_(pa.int64())))
+
+    return run
+
+
+def _rare_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of ``members`` in different components that may be similar enough; none is missed.
+
+    Sets that overlap by ``percent`` share one of their rarest shingles: of ``n``, in one order by
+    frequency, the first ``n - percent * n + 1``. A passage that thousands of documents quote is
+    frequent, so it brings together only documents that hold little else.
+    """
+    plain = members.select("id", "root", "bits0", "bits1")
+    schema = T.StructType([*plain.schema, T.StructField("shingles", T.ArrayType(T.LongType()))])
+    sets = plain.join(texts, "id").mapInArrow(_listed(width), schema)
+    listed = materialise(sets.select("id", "root", "bits0", "bits1", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("often"), F.min("root").alias("low"), F.max("root").alias("high")).where("often > 1")
+    ranks = Window.partitionBy("id", "n")
+    nth = F.col("n") - F.count("*").over(ranks) + F.row_number().over(ranks.orderBy("often", "shingle"))
+    rare = (listed.join(shared, "shingle").withColumn("nth", nth)
+            .where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("low <> high")
+            .select("shingle", "id", "root", "n", "bits0", "bits1"))
+    a, b = rare.alias("a"), rare.alias("b")
+    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") > F.col("b.id")) & (F.col("a.root") != F.col("b.root"))
+    sizes = (100 * F.col("a.n") >= percent * F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
+    return a.join(b, alike & sizes & (_distance("a", "b") <= _largest_distance(percent))).select(
+        F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
@@ -156,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Equal shingle sets are collapsed first, so a text copied into a third of the table is one
     entry of the index. In each index bucket every member is compared with the smallest one;
-    only members that this leaves in another component are compared with the rest.
+    members of buckets that this leaves in several components are compared by their rarest shingles.
     """
     if min_percent < 80:
         raise ValueError("the index finds all pairs only at a similarity of 80 percent or more")
@@ -183,23 +240,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = source.join(owners.select("id").distinct(), "id")
     stars = (buckets.where("me.id <> pivot.id").where(_distance("me", "pivot") <= near)
              .select(F.col("me.id").alias("id"), F.col("pivot.id").alias("other")).distinct())
-    links = materialise(_confirm(stars, texts, shingle_words, min_percent), "near-links")
-    labels = connected_components(links)
-
-    # Members outside their pivot's component may still be linked with other members.
-    roots = labels.select(F.col("node").alias("n"), "component")
-    member = (buckets.join(roots, F.col("me.id") == F.col("n"), "left")
-              .select("key", "me", "pivot", F.coalesce("component", "me.id").alias("root"))
-              .join(roots.toDF("p", "pivot_component"), F.col("pivot.id") == F.col("p"), "left")
-              .select("key", "me", "root", (F.col("me.id") == F.col("pivot.id")).alias("is_pivot"),
-                      (F.col("root") == F.coalesce("pivot_component", "pivot.id")).alias("settled")))
-    member = materialise(member.where("not is_pivot"), "bucket-members")
-    a, b = member.where("not settled").alias("a"), member.alias("b")
-    rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
-                   & (F.col("b.settled") | (F.col("a.me.id") < F.col("b.me.id")))
-                   & (_distance("a.me", "b.me") <= near))
-            .select(F.greatest("a.me.id", "b.me.id").alias("id"), F.least("a.me.id", "b.me.id").alias("other"))
-            .distinct())
+    labels = connected_components(materialise(_confirm(stars, texts, shingle_words, min_percent), "near-links"))
+
+    rest = _rare_pairs(materialise(_divided(buckets, labels), "divided"), texts, shingle_words, min_percent)
     more = materialise(_confirm(rest, texts, shingle_words, min_percent), "near-links")
     if not more.isEmpty():
         labels = connected_components(labels.union(more))

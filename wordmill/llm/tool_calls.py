@@ -47,7 +47,7 @@ def canonical_json(value: object) -> str:
 def _record(call_id: str | None, name: str | None, arguments: str | None, result: str | None, schema: str | None) -> tuple[str, list[str]]:
     try:
         value = json.loads(arguments or "{}")
-        errors = ["no such tool"] if schema is None else schema_errors(value, json.loads(schema))
+        errors = [] if name is None else ["no such tool"] if schema is None else schema_errors(value, json.loads(schema))
         line = canonical_json({"arguments": value, "id": call_id, "name": name, "result": result})
     except (ValueError, RecursionError):
         return canonical_json({"arguments": arguments, "id": call_id, "name": name, "result": result}), ["arguments are not JSON"]
