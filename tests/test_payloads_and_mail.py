@@ -5,7 +5,7 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from wordmill.functions.payloads import csv_cells, csv_malformed, gunzip_text, json_object_fields
+from wordmill.functions.payloads import csv_parsed, gunzip_text, json_object_fields
 from wordmill.sources import mail
 
 
@@ -14,25 +14,29 @@ def test_csv_cells(spark):
         (None, None, False), ("", [], False), ('a,"b,c",d', ["a", "b,c", "d"], False),
         ('a,"b""c",d', ["a", 'b"c', "d"], False), ("a,,c", ["a", "", "c"], False), ("a,b,", ["a", "b", ""], False),
         ('"a"x,b', None, True), ('"a,b', None, True), ('"a""b', None, True), (" a , b", [" a ", " b"], False),
+        (",a,b", ["", "a", "b"], False), ('"a"\n', None, True), (",", ["", ""], False), ('""', [""], False), ('"a""",b', ['a"', "b"], False),
+        ('"' + "x," * 50_000 + '"', ["x," * 50_000], False), (",".join("c" * 20_000), ["c"] * 20_000, False),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "line string")
-    got = df.select(csv_cells(F.col("line")).alias("c"), csv_malformed(F.col("line")).alias("m")).collect()
-    assert [(r.c, r.m) for r in got] == [(c[1], c[2]) for c in cases]
+    got = df.select(csv_parsed(F.col("line")).alias("p")).select("p.*").collect()
+    assert [(r.cells, r.malformed) for r in got] == [(c[1], c[2]) for c in cases]
 
 
 def test_json_fields(spark):
-    cases = ['{"a": 1, "b": {"c": [1, 2]}, "s": "x y", "n": null, "t": true, "f": 1.50}', "", "  ", None, "{x", "[1]", '"s"']
+    cases = ['{"a": 1, "b": {"c": [1, 2]}, "s": "x y", "n": null, "t": true, "f": 1.50}', "", "  ", None, "{x", "[1]", '"s"',
+             '{"a": NaN}', '{"a": "\\ud800"}', '{"a":' + "[" * 100_000]
     df = spark.createDataFrame([(c,) for c in cases], "p string")
     got = [r.m for r in df.select(json_object_fields(F.col("p")).alias("m")).collect()]
     assert got[0] == {"a": "1", "b": '{"c":[1,2]}', "s": "x y", "n": None, "t": "true", "f": "1.50"}
     assert got[1] == {} and got[2] == {} and got[3] == {}
     assert got[4] is None and got[5] is None and got[6] is None
+    assert got[7:] == [None, None, None]
 
 
 def test_gunzip(spark):
     good = gzip.compress("héllo\nworld".encode("utf-8"))
-    df = spark.createDataFrame([(good,), (good[:-4],), (b"not gzip",)], "b binary")
-    assert [r.t for r in df.select(gunzip_text(F.col("b")).alias("t")).collect()] == ["héllo\nworld", None, None]
+    df = spark.createDataFrame([(good,), (good[:-4],), (b"not gzip",), (b"",)], "b binary")
+    assert [r.t for r in df.select(gunzip_text(F.col("b")).alias("t")).collect()] == ["héllo\nworld", None, None, None]
 
 
 def test_mail_lines_and_raw(spark):
@@ -67,3 +71,18 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     files.write_csv(spark.createDataFrame(list(enumerate(values)), schema), path)
     back = {r.i: r.t for r in files.read_csv(spark, path, schema).collect()}
     assert [back[i] for i in range(len(values))] == values
+
+
+def test_mail_header_runs_to_the_line_end(spark):
+    # Message made up for the test.
+    raw = "From: a@example.com\r\nSubject:\t two\nparts \r\nDate: x\r\n\r\nb"
+    enc = base64.urlsafe_b64encode(raw.encode()).decode()
+    df = spark.createDataFrame([("m1", enc), ("m2", "!"), ("m3", None)], "id string, raw string")
+    got = {r.id: (r.sender, r.subject, r.date, r.body) for r in mail.decode_raw(df).collect()}
+    assert got == {"m1": ("a@example.com", "two\nparts", "x", "b"), "m2": (None,) * 4, "m3": (None,) * 4}
+
+
+def test_line_without_id_keeps_its_text(spark):
+    line = '{"historyId": "x3", "snippet": "no id"}'
+    parsed = mail.parse_lines(spark.createDataFrame([("f", 1, line)], "export_file string, line_no int, line string"))
+    assert [r.line for r in mail.quarantined(parsed).collect()] == [line]

@@ -12,6 +12,8 @@ gazetteer travels with the UDF only after its size has been checked.
 
 from __future__ import annotations
 
+from unicodedata import category
+
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def phrase_index(rows: list[tuple[str, str]]) -> dict[tuple[str, ...], str]:
 
 
 def _starts_upper(token: str) -> bool:
-    return bool(token) and token[0].isupper()
+    return bool(token) and category(token[0]) == "Lu"
 
 
 def tag_sentence(tokens: list[str], index: dict[tuple[str, ...], str], longest: int) -> list[str]:

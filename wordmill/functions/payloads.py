@@ -11,34 +11,46 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A quoted CSV cell: a double quote, then any characters with inner quotes doubled, then a
-# closing double quote.
-_QUOTED = r'"(?:[^"]|"")*"'
-# An unquoted CSV cell: empty, or not starting with a quote and running to the next comma.
-_UNQUOTED = r'(?:[^",][^,]*)?'
-_CELL = f"(?:{_QUOTED}|{_UNQUOTED})"
-CSV_LINE = f"^{_CELL}(?:,{_CELL})*$"
-CSV_CELLS = f"(?:^|,)({_CELL})"
 
 
-def csv_cells(line: Column) -> Column:
-    """Cells of a comma-separated line; null for a malformed line or a null line.
+def split_csv(line: str | None) -> tuple[list[str] | None, bool]:
+    """Cells of a line and whether it is malformed, in one pass from cell to cell."""
+    if not line:
+        return (None if line is None else []), False
+    cells, at = [], 0
+    while True:
+        if line.startswith('"', at):
+            end = line.find('"', at + 1)
+            while end >= 0 and line.startswith('"', end + 1):
+                end = line.find('"', end + 2)
+            if end < 0 or end + 1 < len(line) and line[end + 1] != ",":
+                return None, True
+            cells.append(line[at + 1 : end].replace('""', '"'))
+            end += 1
+        else:
+            end = line.find(",", at)
+            end = len(line) if end < 0 else end
+            cells.append(line[at:end])
+        if end == len(line):
+            return cells, False
+        at = end + 1
+
+
+def csv_parsed(line: Column) -> Column:
+    """Struct of a comma-separated line: its ``cells`` and whether it is ``malformed``.
 
     A cell starting with a double quote ends at a quote not followed by another, and each
     doubled quote inside stands for one; commas inside are kept. Cells are not trimmed, a
-    trailing comma gives a trailing empty cell and an empty line has no cells.
+    trailing comma gives a trailing empty cell and an empty line has no cells. A null line has
+    null cells; so has a malformed one, with an unclosed quote or text after a closing quote.
     """
-    cells = F.regexp_extract_all(line, F.lit(CSV_CELLS), 1)
-    unquoted = F.transform(cells, lambda c: F.when(
-        c.startswith('"'), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
-    return (F.when(line.isNull(), F.lit(None).cast("array<string>"))
-            .when(line == "", F.array().cast("array<string>"))
-            .when(line.rlike(CSV_LINE), unquoted))
+    _ship()
 
+    @F.pandas_udf(T.StructType([T.StructField("cells", T.ArrayType(T.StringType())), T.StructField("malformed", T.BooleanType())]))
+    def _split(lines: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([split_csv(x) for x in lines], columns=["cells", "malformed"])
 
-def csv_malformed(line: Column) -> Column:
-    """True for a non-empty line with an unclosed quote or text after a closing quote."""
-    return F.coalesce(line.isNotNull() & (line != "") & ~line.rlike(CSV_LINE), F.lit(False))
+    return _split(line)
 
 
 class _Number(float):
@@ -50,6 +62,10 @@ class _Number(float):
         return number
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 class _Object(list):
     """A JSON object as its (key, value) pairs in written order."""
 
@@ -74,14 +90,15 @@ def object_fields(payload: str | None) -> dict[str, str | None] | None:
     if payload is None or not payload.strip():
         return {}
     try:
-        parsed = json.loads(payload, parse_float=_Number, parse_int=_Number, object_pairs_hook=_Object)
-    except ValueError:
-        return None
-    if not isinstance(parsed, _Object):
+        parsed = json.loads(payload, parse_float=_Number, parse_int=_Number, parse_constant=_no_constant, object_pairs_hook=_Object)
+        if not isinstance(parsed, _Object):
+            return None
+        fields: dict[str, str | None] = {}
+        for key, value in parsed:
+            fields[key] = value if isinstance(value, str) else (None if value is None else _compact(value))
+        "".join(x for field in fields.items() for x in field if x).encode()  # half a surrogate pair is no text
+    except (ValueError, RecursionError):
         return None
-    fields: dict[str, str | None] = {}
-    for key, value in parsed:
-        fields[key] = value if isinstance(value, str) else (None if value is None else _compact(value))
     return fields
 
 
@@ -104,7 +121,7 @@ def json_object_fields(payload: Column) -> Column:
 
 def gunzip(data: bytes | None) -> str | None:
     """Decompress one complete gzip stream and decode it as UTF-8; None when not valid gzip."""
-    if data is None:
+    if not data:
         return None
     try:
         raw = gzip.decompress(bytes(data))

@@ -85,7 +85,7 @@ def mailbox_sender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The distinct thread count is a two-level aggregate (sender, thread) then sender, so a
     hot sender is pre-aggregated map-side."""
     df = messages(spark, data_dir).withColumn(
-        "ts", F.when(F.col("internalDate").rlike(r"^\d{1,18}$"), F.timestamp_millis(F.col("internalDate").cast("long"))))
+        "ts", F.when(F.col("internalDate").rlike(r"^\d{1,14}$"), F.timestamp_millis(F.col("internalDate").cast("long"))))
     per_thread = df.groupBy("sender", "threadId").agg(
         F.count(F.lit(1)).alias("m"),
         F.sum(F.coalesce(F.array_contains("labelIds", "UNREAD"), F.lit(False)).cast("long")).alias("u"),
@@ -202,20 +202,19 @@ latest AS (SELECT * FROM ranked WHERE r = 1),
 b AS (SELECT *, CASE WHEN raw IS NULL THEN NULL ELSE decode(from_base64(rpad(replace(replace(raw, '-', '+'), '_', '/'),
                   CAST(ceil(length(raw) / 4.0) * 4 AS INTEGER), '='))) END AS msg
       FROM latest),
-f AS (SELECT *, trim(regexp_extract(split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1),
-                                    '(?i)(?:^|\r\n)From:([^\r\n]*)', 1)) AS from_value,
-             regexp_matches(split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1), '(?i)(?:^|\r\n)From:') AS has_from
-      FROM b),
+f AS (SELECT *, string_split(split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1), chr(13) || chr(10)) AS lines FROM b),
+e AS (SELECT *, trim(substr(list_filter(lines, lambda x: lower(x) LIKE 'from:%')[1], 6), ' ' || chr(9)) AS from_value,
+             len(list_filter(lines, lambda x: lower(x) LIKE 'from:%')) > 0 AS has_from FROM f),
 g AS (SELECT *, split_part(msg, chr(13) || chr(10) || chr(13) || chr(10), 1) AS head,
-             instr(msg, chr(13) || chr(10) || chr(13) || chr(10)) AS cut FROM f)
+             instr(msg, chr(13) || chr(10) || chr(13) || chr(10)) AS cut FROM e)
 SELECT id,
        CASE WHEN has_from THEN lower(trim(CASE WHEN regexp_matches(from_value, '<[^>]*>')
             THEN regexp_extract(from_value, '<([^>]*)>', 1) ELSE from_value END)) END AS sender,
        CASE WHEN has_from AND regexp_matches(from_value, '<')
                  AND length(regexp_replace(trim(regexp_extract(from_value, '^([^<]*)<', 1)), '^"(.*)"$', '\1')) > 0
             THEN regexp_replace(trim(regexp_extract(from_value, '^([^<]*)<', 1)), '^"(.*)"$', '\1') END AS display_name,
-       CASE WHEN regexp_matches(head, '(?i)(?:^|\r\n)Subject:') THEN trim(regexp_extract(head, '(?i)(?:^|\r\n)Subject:([^\r\n]*)', 1)) END AS subject,
-       CASE WHEN regexp_matches(head, '(?i)(?:^|\r\n)Date:') THEN trim(regexp_extract(head, '(?i)(?:^|\r\n)Date:([^\r\n]*)', 1)) END AS date,
+       trim(substr(list_filter(lines, lambda x: lower(x) LIKE 'subject:%')[1], 9), ' ' || chr(9)) AS subject,
+       trim(substr(list_filter(lines, lambda x: lower(x) LIKE 'date:%')[1], 6), ' ' || chr(9)) AS date,
        CASE WHEN cut > 0 THEN substring(msg, cut + 4) END AS body
 FROM g
 """

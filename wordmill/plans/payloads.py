@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.functions.payloads import csv_cells, csv_malformed, gunzip_text, json_object_fields
+from wordmill.functions.payloads import csv_parsed, gunzip_text, json_object_fields
 from wordmill.functions.text import nonempty_lines
 from wordmill.sources.tables import read_table
 
@@ -28,8 +28,7 @@ def json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     df = payloads(spark, data_dir, "csv")
-    return df.select("payload_id", csv_cells(F.col("payload")).alias("cells"),
-                     csv_malformed(F.col("payload")).alias("malformed"))
+    return df.select("payload_id", csv_parsed(F.col("payload")).alias("parsed")).select("payload_id", "parsed.*")
 
 
 def gunzip_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ _PARSE_SCHEMA = T.StructType(MAIL_FIELDS + [T.StructField(CORRUPT, T.StringType(
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse export lines into the mail fields plus ``_corrupt_record``.
+    """Parse export lines into the mail fields plus ``line`` and ``_corrupt_record``.
 
     Blank lines give no row. A line that is a JSON object fills the fields by name and has a
     null ``_corrupt_record``; any other line (plain text, truncated JSON, a JSON value that is
@@ -47,14 +47,16 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     df = df.withColumn("__p", parsed)
     ok = is_object & F.col("__p").isNotNull() & F.col(f"__p.{CORRUPT}").isNull()
     fields = [F.when(ok, F.col(f"__p.{c}")).alias(c) for c in MAIL_COLUMNS]
-    return df.select(*keep, *fields, F.when(~ok, F.col(line_col)).alias(CORRUPT))
+    return df.select(*keep, F.col(line_col).alias("line"), *fields, F.when(~ok, F.col(line_col)).alias(CORRUPT))
 
 
 def urlsafe_b64_text(raw: Column) -> Column:
-    """URL-safe base64 (padding optional) decoded to UTF-8 text; invalid bytes replaced."""
+    """URL-safe base64 (padding optional) decoded to UTF-8 text; invalid bytes replaced, null if
+    it is not base64."""
     standard = F.translate(raw, "-_", "+/")
-    padded = F.concat(standard, F.expr("repeat('=', (4 - length(translate(raw, '-_', '+/')) % 4) % 4)"))
-    return decode_utf8(F.unbase64(padded))
+    bare = F.rtrim(standard, F.lit("="))
+    padded = F.rpad(bare, F.ceil(F.length(bare) / 4).cast("int") * 4, F.lit("="))
+    return decode_utf8(F.try_to_binary(padded, F.lit("base64")))
 
 
 def header_block(message: Column) -> Column:
@@ -70,9 +72,9 @@ def body_of(message: Column) -> Column:
 
 def header_value(headers: Column, name: str) -> Column:
     """Trimmed value of the first header called ``name`` (case ignored); null if absent."""
-    pattern = rf"(?i)(?:^|\r\n){name}:([^\r\n]*)"
+    pattern = rf"(?is)(?:^|\r\n){name}:(.*?)(?:\r\n|\z)"
     found = F.regexp_extract(headers, pattern, 1)
-    return F.when(headers.rlike(pattern), F.trim(found))
+    return F.when(headers.rlike(pattern), F.trim(found, F.lit(" \t")))
 
 
 def address_of(from_value: Column) -> Column:
@@ -101,7 +103,7 @@ def latest_messages(parsed: DataFrame) -> DataFrame:
     aggregation runs before the shuffle, so repeated exports of a message shrink map-side.
     """
     messages = parsed.where(F.col(CORRUPT).isNull() & F.col("id").isNotNull())
-    order = F.struct(F.col("historyId").cast("decimal(38,0)").alias("h"), F.col("export_file").alias("f"),
+    order = F.struct(F.col("historyId").try_cast("decimal(38,0)").alias("h"), F.col("export_file").alias("f"),
                      F.col("line_no").alias("l"), F.struct(*MAIL_COLUMNS).alias("m"))
     best = messages.groupBy("id").agg(F.max(order).alias("b"))
     out = best.select(*[F.col(f"b.m.{c}").alias(c) for c in MAIL_COLUMNS])
@@ -111,7 +113,7 @@ def latest_messages(parsed: DataFrame) -> DataFrame:
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Lines that are not messages: not JSON objects, or without a non-null id."""
     return parsed.where(F.col(CORRUPT).isNotNull() | F.col("id").isNull()) \
-        .select("export_file", "line_no", F.coalesce(F.col(CORRUPT), F.lit("")).alias("line"))
+        .select("export_file", "line_no", "line")
 
 
 def blank_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -136,7 +138,7 @@ def decode_raw(messages: DataFrame) -> DataFrame:
 def read_mail_table(spark: SparkSession, path: str) -> DataFrame:
     """The landed mail table read through a glob over its part files: latest row per id."""
     df = spark.read.schema(LANDED_SCHEMA).parquet(path.rstrip("/") + "/*.parquet")
-    order = F.struct(F.col("historyId").cast("decimal(38,0)"), F.col("landed_batch"), F.struct(*MAIL_COLUMNS, "sender").alias("m"))
+    order = F.struct(F.col("historyId").try_cast("decimal(38,0)"), F.col("landed_batch"), F.struct(*MAIL_COLUMNS, "sender").alias("m"))
     best = df.groupBy("id").agg(F.max(order).alias("b"))
     return best.select(*[F.col(f"b.m.{c}").alias(c) for c in MAIL_COLUMNS + ["sender"]])
 
@@ -167,9 +169,9 @@ def land_export(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     parsed = parse_lines(lines)
     fresh = latest_messages(parsed).withColumn("landed_batch", F.lit(batch))
     stored = _read_if_exists(spark, table_path, LANDED_SCHEMA).select(
-        F.col("id").alias("__id"), F.col("historyId").cast("decimal(38,0)").alias("__h"))
+        F.col("id").alias("__id"), F.col("historyId").try_cast("decimal(38,0)").alias("__h"))
     newer = fresh.join(stored, (fresh["id"] == stored["__id"])
-                       & (F.coalesce(stored["__h"], F.lit(-1)) >= F.coalesce(fresh["historyId"].cast("decimal(38,0)"), F.lit(-1))),
+                       & (F.coalesce(stored["__h"], F.lit(-1)) >= F.coalesce(fresh["historyId"].try_cast("decimal(38,0)"), F.lit(-1))),
                        "left_anti")
     newer.select(*LANDED_SCHEMA.fieldNames()).write.mode("append").parquet(table_path)
     bad = quarantined(parsed).unionByName(blank_lines(lines))
