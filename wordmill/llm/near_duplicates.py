@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wordmill.llm.components import connected_components
 from wordmill.llm.tables import materialise, read_table
@@ -27,12 +28,15 @@ HASHES = 128  # minimum-hash values of a document; one bit of each serves the di
 CHUNKS = 10  # chunks of the indexed values
 CHUNK = 5  # values in a chunk, of which one may differ
 INDEXED = CHUNKS * CHUNK
+BLOCK = 512  # texts in a block, on average
+BLOCK_SHINGLES = 2_000_000  # shingles in a block, on average; a longer text is a block of its own size
 
 _random = np.random.default_rng(20240611)
 _MULTIPLY = _random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FLIP = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
 _SLOT = _random.integers(1, 2**63, INDEXED, dtype=np.uint64)
 _BLOCK = 8192  # shingles hashed at once, which bounds the memory of a long document
+_SLICE = 4096  # shingles of an incidence matrix held at once
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -159,12 +163,12 @@ def _largest_distance(percent: int) -> int:
 
 
 def _divided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, root, bits0, bits1)`` of the members of buckets that hold several components."""
+    """``(key, pivot, id, root)`` of the members of buckets that hold several components."""
     own = Window.partitionBy("key")
-    rooted = buckets.select("key", "me", F.col("me.id").alias("node")).join(labels, "node", "left").select(
-        "key", "me", F.coalesce("component", "node").alias("root"))
-    return (rooted.withColumn("low", F.min("root").over(own)).withColumn("high", F.max("root").over(own))
-            .where("low <> high").select("me.*", "root").distinct())
+    rooted = buckets.select("key", F.col("pivot.id").alias("pivot"), F.col("me.id").alias("node")).join(labels, "node", "left")
+    return (rooted.select("key", "pivot", F.col("node").alias("id"), F.coalesce("component", "node").alias("root"))
+            .withColumn("low", F.min("root").over(own)).withColumn("high", F.max("root").over(own))
+            .where("low <> high").select("key", "pivot", "id", "root").distinct())
 
 
 def _listed(width: int):
@@ -176,28 +180,84 @@ def _listed(width: int):
     return run
 
 
-def _rare_pairs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of ``members`` in different components that may be similar enough; none is missed.
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets, as products of slices of their incidence matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(shared.sum()), _SLICE):
+        low, high = np.searchsorted(column, [start, start + _SLICE])
+        held = np.zeros((len(sets), _SLICE), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        both += (held @ held.T).astype(np.int64)
+    return both
+
+
+def spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what a symmetric matrix connects: fewer than it has rows."""
+    waiting, links = np.ones(len(alike), bool), []
+    for start in range(len(alike)):
+        reached = [start] if waiting[start] else []
+        waiting[start] = False
+        while reached:
+            one = reached.pop()
+            found = np.flatnonzero(alike[one] & waiting).tolist()
+            waiting[found] = False
+            links += [(one, other) for other in found]
+            reached += found
+    return links
+
+
+def _compared(percent: int, schema: pa.Schema):
+    """Compares all sets of two blocks with each other."""
+
+    def run(members: pa.Table) -> pa.Table:
+        sets = [one.values.to_numpy() for one in members.column("shingles")]
+        sizes, both = np.array([len(one) for one in sets]), overlaps(sets)
+        links = spanning_links(100 * both >= percent * (sizes[:, None] + sizes - both))
+        ids = members.column("id")
+        return pa.table([ids.take(pa.array([link[side] for link in links], pa.int64())) for side in (0, 1)], schema=schema)
 
-    Sets that overlap by ``percent`` share one of their rarest shingles: of ``n``, in one order by
-    frequency, the first ``n - percent * n + 1``. A passage that thousands of documents quote is
-    frequent, so it brings together only documents that hold little else.
+    return run
+
+
+def _links_between_components(divided: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(id, other)`` links that connect all similar members of divided buckets.
+
+    Members that share buckets are laid in blocks of bounded size; a component that fills a block
+    has blocks of its own. Two blocks are compared when some bucket holds members of both, unless
+    both belong to one component. So a group of thousands of edited copies costs a few hundred
+    comparisons of blocks, and never a row for each pair of its members.
     """
-    plain = members.select("id", "root", "bits0", "bits1")
-    schema = T.StructType([*plain.schema, T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = plain.join(texts, "id").mapInArrow(_listed(width), schema)
-    listed = materialise(sets.select("id", "root", "bits0", "bits1", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
-    shared = listed.groupBy("shingle").agg(F.count("*").alias("often"), F.min("root").alias("low"), F.max("root").alias("high")).where("often > 1")
-    ranks = Window.partitionBy("id", "n")
-    nth = F.col("n") - F.count("*").over(ranks) + F.row_number().over(ranks.orderBy("often", "shingle"))
-    rare = (listed.join(shared, "shingle").withColumn("nth", nth)
-            .where(F.col("nth") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("low <> high")
-            .select("shingle", "id", "root", "n", "bits0", "bits1"))
-    a, b = rare.alias("a"), rare.alias("b")
-    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") > F.col("b.id")) & (F.col("a.root") != F.col("b.root"))
-    sizes = (100 * F.col("a.n") >= percent * F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
-    return a.join(b, alike & sizes & (_distance("a", "b") <= _largest_distance(percent))).select(
-        F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct()
+    near = divided.groupBy("key").agg(F.min("pivot").alias("pivot"))
+    for _ in range(2):  # neighbours agree on a common pivot, so that few blocks share a bucket
+        homes = divided.select("key", "id", "root").join(near, "key").groupBy("id", "root").agg(F.min("pivot").alias("pivot"))
+        near = divided.select("key", "id").join(homes, "id").groupBy("key").agg(F.min("pivot").alias("pivot"))
+    schema = T.StructType([*homes.schema, T.StructField("shingles", T.ArrayType(T.LongType()))])
+    sets = materialise(homes.join(texts, "id").select(*homes.columns, "text").mapInArrow(_listed(width), schema), "sets")
+
+    filling = sets.groupBy("root").agg(F.count("*").alias("n")).where(F.col("n") >= BLOCK).select("root", F.col("root").alias("whole"))
+    grouped = sets.join(filling, "root", "left").withColumn("home", F.coalesce("whole", "pivot"))
+    is_whole = F.col("whole").isNotNull().alias("is_whole")
+    parts = grouped.groupBy("home", is_whole).agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES)).alias("parts"))
+    placed = materialise(
+        grouped.withColumn("is_whole", is_whole).join(parts, ["home", "is_whole"])
+        .select("id", "whole", F.xxhash64("home", "is_whole", F.pmod(F.xxhash64("id"), "parts")).alias("block"), "shingles"), "blocks")
+
+    held = divided.select("key", "id").join(placed.select("id", "block", "whole"), "id").select("key", "block", "whole").distinct()
+    a, b = held.alias("a"), held.alias("b")
+    apart = F.coalesce(F.col("a.whole") != F.col("b.whole"), F.lit(True))
+    tiles = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.block") <= F.col("b.block")) & apart).select(
+        F.col("a.block").alias("first"), F.col("b.block").alias("second")).distinct()
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
+    links = T.StructType([T.StructField(name, placed.schema["id"].dataType) for name in ("id", "other")])
+    return (sides.join(placed.select("id", "block", "shingles"), "block").groupBy("first", "second")
+            .applyInArrow(_compared(percent, to_arrow_schema(links)), links))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -213,7 +273,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Equal shingle sets are collapsed first, so a text copied into a third of the table is one
     entry of the index. In each index bucket every member is compared with the smallest one;
-    members of buckets that this leaves in several components are compared by their rarest shingles.
+    members of buckets that this leaves in several components are compared in blocks, on their full sets.
     """
     if min_percent < 80:
         raise ValueError("the index finds all pairs only at a similarity of 80 percent or more")
@@ -242,8 +302,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .select(F.col("me.id").alias("id"), F.col("pivot.id").alias("other")).distinct())
     labels = connected_components(materialise(_confirm(stars, texts, shingle_words, min_percent), "near-links"))
 
-    rest = _rare_pairs(materialise(_divided(buckets, labels), "divided"), texts, shingle_words, min_percent)
-    more = materialise(_confirm(rest, texts, shingle_words, min_percent), "near-links")
+    divided = materialise(_divided(buckets, labels), "divided")
+    more = materialise(_links_between_components(divided, texts, shingle_words, min_percent), "near-links")
     if not more.isEmpty():
         labels = connected_components(labels.union(more))
 
