@@ -29,7 +29,7 @@ CHUNKS = 10  # chunks of the indexed values
 CHUNK = 5  # values in a chunk, of which one may differ
 INDEXED = CHUNKS * CHUNK
 BLOCK = 512  # texts in a block, on average
-BLOCK_SHINGLES = 2_000_000  # shingles in a block, on average; a longer text is a block of its own size
+BLOCK_SHINGLES = 2_000_000  # shingles in a block, on average; a longer text makes its block longer
 
 _random = np.random.default_rng(20240611)
 _MULTIPLY = _random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -181,7 +181,7 @@ def _listed(width: int):
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets, as products of slices of their incidence matrix."""
+    """Sizes of the intersections of all pairs of different sets, as products of slices of their incidence matrix."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = often > 1
