@@ -14,7 +14,7 @@ from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceD
 from wordmill.operators.rows import document_rows, sentence_rows, token_rows
 from wordmill.operators.entities import EntityChunker, EntityTaggerModel
 from wordmill.operators.lookups import (LemmatizerModel, PosTaggerModel, SpellChecker, SpellCheckerModel, StemmerModel,
-                                        WordEmbeddingsModel)
+                                        WordEmbeddingsModel, correct_words)
 from wordmill.operators.models import join_model
 from wordmill.operators.sentiment import LexiconSentimentModel
 from wordmill.sinks import files
@@ -143,6 +143,20 @@ def correct_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_rows(checked, ["id"], aligned=["checked"]).select("id", "sentence_idx", "token_idx", "token", "checked")
 
 
+def correct_spelling_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tweet tokens corrected against the ``dictionary`` table, which may be of any size.
+
+    Each distinct word is corrected once; the corrections are then joined to the token rows. Tokens
+    that hold anything but letters take no part in that join, so frequent punctuation cannot crowd it.
+    """
+    rows = token_rows(annotated(spark, data_dir), ["id"]).select("id", "sentence_idx", "token_idx", "token")
+    word = F.when(F.col("token").rlike(r"^\p{L}+$"), F.lower("token"))
+    words = rows.select(word.alias("word")).where("word is not null").distinct()
+    corrections = correct_words(words, read_table(spark, data_dir, "dictionary"))
+    return (rows.withColumn("word", word).join(corrections, "word", "left")
+            .select("id", "sentence_idx", "token_idx", "token", F.coalesce("correction", "token").alias("checked")))
+
+
 def embed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors by a join of the token rows with the vector table on the lower-cased token.
 
