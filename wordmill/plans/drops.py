@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,20 @@ def table_overwrite(spark: SparkSession, data_dir: str, name: str | None = None)
     return spark.table(name)
 
 
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text a post had, with the time from which and until which it held.
+
+    Delivering an unchanged text again starts no version; returning to an earlier text does. Of
+    rows that landed at one moment the largest text counts. Rows without an id are ignored.
+    """
+    landings = drops(spark, data_dir).where(F.col("id").rlike(r"\S")).groupBy("id", "landed_at").agg(F.max("text").alias("text"))
+    in_time = Window.partitionBy("id").orderBy("landed_at")
+    changed = (F.row_number().over(in_time) == 1) | ~F.col("text").eqNullSafe(F.lag("text").over(in_time))
+    return landings.withColumn("changed", changed).where("changed").select(
+        "id", F.row_number().over(in_time).alias("version"), "text", F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_time).alias("valid_to"))
+
+
 def table_insert(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Create an (id, text) table holding the tweets, then insert the drop rows by position."""
     name = name or f"posts_{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceDetector, Tokenizer
 from wordmill.session import work_path
+from wordmill.sinks import files
 from wordmill.sources import mail
 from wordmill.sources.tables import read_table
 
@@ -39,6 +40,22 @@ def mailbox_ingest(spark: SparkSession, data_dir: str, table_path: str | None =
     return mail.read_mail_table(spark, table_path)
 
 
+def append_messages(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Append the newest export to an external table whose folder holds the earlier messages.
+
+    Every message line is kept, older versions included. If all lines are of one export, its first
+    message counts as the earlier one.
+    """
+    name, path = name or f"mail_{uuid.uuid4().hex[:12]}", work_path(spark, "mail-external")
+    parsed = mail.parse_lines(export_lines(spark, data_dir)).where(F.col(mail.CORRUPT).isNull() & F.col("id").isNotNull())
+    place = F.struct("export_file", "line_no")
+    ends = parsed.agg(F.min(place).alias("first"), F.max("export_file").alias("newest"))
+    marked = parsed.join(F.broadcast(ends)).withColumn("earlier", (F.col("export_file") < F.col("newest")) | (place == F.col("first")))
+    marked.where("earlier").select(*mail.MAIL_COLUMNS).write.parquet(path)
+    files.table_append(marked.where("not earlier").select(*mail.MAIL_COLUMNS), name, path)
+    return spark.table(name)
+
+
 def token_chain() -> Pipeline:
     return Pipeline(stages=[DocumentAssembler(), SentenceDetector(), Tokenizer(),
                             Finisher(inputCols=["sentence", "token"])])
