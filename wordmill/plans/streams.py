@@ -19,12 +19,12 @@ def topic(data_dir: str, topics: list[str] | None = None) -> TopicSource:
 
 def stream_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_sentiment(spark, topic(data_dir, [REVIEWS]), read_table(spark, data_dir, "lexicon"),
-                                 work_path(spark, "stream-sentiment"), show=False)
+                                 work_path(spark, "stream-sentiment"))
 
 
 def stream_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_entities(spark, topic(data_dir, [POSTS]), read_table(spark, data_dir, "gazetteer"),
-                                work_path(spark, "stream-entities"), show=False)
+                                work_path(spark, "stream-entities"))
 
 
 def stream_timed_append(spark: SparkSession, data_dir: str) -> DataFrame:
