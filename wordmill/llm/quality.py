@@ -13,7 +13,8 @@ from wordmill.llm.tables import materialise, read_table
 WINDOW = 8  # words in a window that counts as repeated when it occurs again
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MAX_SYMBOL_PERCENT = 10  # of a document's characters in words; counts against its host only
+MAX_SYMBOL_PERCENT = 10  # of a document's characters in words, for a host without failures
+MAX_DUP_LINE_PERCENT = 50
 MAX_HOST_RATE = 0.8
 
 
@@ -49,19 +50,31 @@ def _repeated_words(words: Column) -> Column:
 
 
 def text_metrics(text: Column) -> Column:
-    """Struct of a text's counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
-    with a word that equal an earlier line) and ``n_repeat_words``. Words are separated by
-    ASCII white space. Null and empty texts count 0 everywhere."""
+    """Struct of a text's counts: ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``
+    (lines with a word), ``n_dup_lines`` (those that equal an earlier line) and ``n_repeat_words``.
+    Words are separated by ASCII white space. Null and empty texts count 0 everywhere."""
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     of_words = _let(words, lambda w: F.struct(F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"),
                                               _repeated_words(w).alias("repeated")))
-    return _let(of_words, lambda w: F.struct(
-        w.n.cast("long").alias("n_words"), w.chars.cast("long").alias("word_chars"),
+    of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup")))
+    return _let(F.struct(of_words.alias("w"), of_lines.alias("x")), lambda m: F.struct(
+        m.w.n.cast("long").alias("n_words"), m.w.chars.cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        w.repeated.cast("long").alias("n_repeat_words")))
+        m.x.n.cast("long").alias("n_lines"), m.x.dup.cast("long").alias("n_dup_lines"),
+        m.w.repeated.cast("long").alias("n_repeat_words")))
+
+
+def _base_failed() -> Column:
+    """Whether a document has too few words or too many in repeated windows, from its counts."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
+def _cluttered(host_rate: Column) -> Column:
+    """Whether a document holds too many symbols for its host or too many repeated lines, from its counts."""
+    return ((100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * (1 - host_rate) * F.col("word_chars"))
+            | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines")))
 
 
 def host_failure_rates(checked: DataFrame) -> DataFrame:
@@ -86,22 +99,23 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per input row: ``id_col``, the counts of ``text_metrics``, ``base_failed`` and ``kept``.
 
-    A document fails by itself with fewer than ``MIN_WORDS`` words or more than
-    ``MAX_REPEATED_PERCENT`` of them in repeated windows. The others are kept unless more than
-    ``max_host_rate`` of their host's documents fail these rules or hold too many symbols. A
-    null text has no words and fails; a document without a host is judged by itself only. Ids
-    may be null or repeat; other columns are ignored.
+    ``base_failed`` says that a document has fewer than ``MIN_WORDS`` words or more than
+    ``MAX_REPEATED_PERCENT`` of them in repeated windows. ``kept`` are the others, unless more than
+    ``MAX_DUP_LINE_PERCENT`` of their lines repeat an earlier one or they hold too many symbols.
+    The limit for symbols is ``MAX_SYMBOL_PERCENT`` less the share of the host's documents that
+    fail any of these rules, so a host with a quarter of failures has three quarters of the limit.
+    A host with more than ``max_host_rate`` of failures loses all its documents. A null text has
+    no words and fails; a document without a host is judged by itself only. Ids may be null or
+    repeat; other columns are ignored.
     """
     measured = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"),
                            evaluated_once(text_metrics(F.col(text_col))).alias("m")).select("id", "host", "m.*")
-    base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    checked = materialise(measured.withColumn("base_failed", base), "quality")
-    symbols = 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars")
-    rates = host_failure_rates(checked.select("host", (F.col("base_failed") | symbols).alias("failed")))
-    bad = rates.where(F.col("rate") > max_host_rate).select("host", F.lit(True).alias("bad_host"))
-    return checked.join(bad, "host", "left").select(
+    checked = materialise(measured.withColumn("base_failed", _base_failed()), "quality")
+    rates = host_failure_rates(checked.select("host", (F.col("base_failed") | _cluttered(F.lit(0.0))).alias("failed")))
+    rate = F.coalesce("rate", F.lit(0.0))
+    return checked.join(rates, "host", "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.col("bad_host").isNull()).alias("kept"))
+        (~F.col("base_failed") & ~_cluttered(rate) & (rate <= max_host_rate)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +132,7 @@ def drop_rejected(docs: DataFrame) -> DataFrame:
     verdicts = judge_documents(docs)
     kept = verdicts.where("kept").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
-    m = text_metrics(F.col("text"))
-    nameless = docs.where(F.col("doc_id").isNull()).withColumn("_m", evaluated_once(m)).where(
-        (F.col("_m.n_words") >= MIN_WORDS)
-        & (100 * F.col("_m.n_repeat_words") <= MAX_REPEATED_PERCENT * F.col("_m.n_words"))).select(docs.columns)
+    counts = evaluated_once(text_metrics(F.col("text")))
+    nameless = (docs.where(F.col("doc_id").isNull()).select(F.struct(*docs.columns).alias("doc"), counts.alias("m"))
+                .select("doc", "m.*").where(~_base_failed() & ~_cluttered(F.lit(0.0))).select("doc.*"))
     return named.union(nameless)
