@@ -1,7 +1,7 @@
 """License scans: ordered signature rules over whole texts, in built-in Spark functions.
 
 A text is reduced to lower-case words. Signatures are regular expressions over those words; a
-cheap test of the text and a keyword for each license decide which of them run at all. Of the
+cheap test of the text and a keyword for each signature decide which of them run at all. Of the
 places found, one that lies inside another of the same or a higher rank is dropped.
 """
 
@@ -15,25 +15,25 @@ from pyspark.sql import functions as F
 from wordmill.functions.columns import evaluated_once
 from wordmill.llm.tables import read_table
 
-# Licenses: label | keyword | names | version | words of the SPDX identifier | words of the web address.
+# Licenses: label | keywords, of which every name holds one | names | version | words of the SPDX identifier | words of the web address.
 # Names and versions are patterns over lower-case words joined by single spaces.
 LICENSES = """
-agpl-3.0 | affero | gnu affero general public license;affero general public license;gnu agpl;agpl | 3( 0)? | agpl 3 0( only| or later)? | gnu org licenses agpl( 3 0)?
-gpl-1.0 | gnu | gnu general public license;gnu gpl | 1( 0)? | gpl 1 0( only| or later)? | gnu org licenses old licenses gpl 1 0
-gpl-2.0 | gnu | gnu general public license;gnu gpl | 2( 0)? | gpl 2 0( only| or later)? | gnu org licenses (old licenses )?gpl 2 0
-gpl-3.0 | gnu | gnu general public license;gnu gpl | 3( 0)? | gpl 3 0( only| or later)? | gnu org licenses gpl( 3 0)?
-lgpl-2.1 | lesser | gnu lesser general public license;gnu lgpl | 2 1 | lgpl 2 1( only| or later)? | gnu org licenses (old licenses )?lgpl 2 1
-lgpl-3.0 | lesser | gnu lesser general public license;gnu lgpl | 3( 0)? | lgpl 3 0( only| or later)? | gnu org licenses lgpl( 3 0)?
-gfdl-1.3 | documentation | gnu free documentation license;gnu fdl | 1 [123] | gfdl 1 [123]( only| or later)? | gnu org licenses fdl( 1 3)?
+agpl-3.0 | affero;agpl | gnu affero general public license;affero general public license;gnu agpl;agpl | 3( 0)? | agpl 3 0( only| or later)? | gnu org licenses agpl( 3 0)?
+gpl-1.0 | gpl;gnu | gnu general public license;gnu gpl;gpl | 1( 0)? | gpl 1 0( only| or later)? | gnu org licenses old licenses gpl 1 0
+gpl-2.0 | gpl;gnu | gnu general public license;gnu gpl;gpl | 2( 0)? | gpl 2 0( only| or later)? | gnu org licenses (old licenses )?gpl 2 0
+gpl-3.0 | gpl;gnu | gnu general public license;gnu gpl;gpl | 3( 0)? | gpl 3 0( only| or later)? | gnu org licenses gpl( 3 0)?
+lgpl-2.1 | lesser;lgpl | gnu lesser general public license;gnu lgpl;lgpl | 2 1 | lgpl 2 1( only| or later)? | gnu org licenses (old licenses )?lgpl 2 1
+lgpl-3.0 | lesser;lgpl | gnu lesser general public license;gnu lgpl;lgpl | 3( 0)? | lgpl 3 0( only| or later)? | gnu org licenses lgpl( 3 0)?
+gfdl-1.3 | documentation;fdl | gnu free documentation license;gnu fdl;gnu gfdl;gfdl | 1 [123] | gfdl 1 [123]( only| or later)? | gnu org licenses fdl( 1 3)?
 apache-1.1 | apache | apache software license;apache license | 1 1 | apache 1 1 | apache org licenses license 1 1
 apache-2.0 | apache | apache software license;apache license | 2( 0)? | apache 2 0 | apache org licenses license 2 0
-mit | mit | mit license;expat license;mit x11 license | | mit | opensource org licenses? mit
+mit | mit;expat | mit license;expat license;mit x11 license | | mit | opensource org licenses? mit
 mit-0 | attribution | mit no attribution license;mit no attribution | | mit 0 | opensource org licenses? mit 0
 bsd-2-clause | bsd | simplified bsd license;freebsd license;(2|two) clause bsd license;bsd (2|two) clause license | | bsd 2 clause | opensource org licenses? bsd 2 clause
 bsd-3-clause | bsd | (new|revised|modified) bsd license;(3|three) clause bsd license;bsd (3|three) clause license | | bsd 3 clause | opensource org licenses? bsd 3 clause
 bsd-4-clause | bsd | original bsd license;(4|four) clause bsd license;bsd (4|four) clause license | | bsd 4 clause | spdx org licenses bsd 4 clause
 0bsd | bsd | zero clause bsd license;bsd zero clause license | | 0bsd | opensource org licenses? 0bsd
-isc | isc | isc license;internet systems consortium license | | isc | opensource org licenses? isc
+isc | isc;consortium | isc license;internet systems consortium license | | isc | opensource org licenses? isc
 mpl-1.1 | mozilla | mozilla public license | 1 1 | mpl 1 1 | mozilla org mpl( mpl)? 1 1
 mpl-2.0 | mozilla | mozilla public license | 2( 0)? | mpl 2 0 | mozilla org (en us )?mpl 2 0
 epl-1.0 | eclipse | eclipse public license | 1( 0)? | epl 1 0 | eclipse org legal epl v10
@@ -48,15 +48,15 @@ artistic-2.0 | artistic | artistic license | 2( 0)? | artistic 2 0 | opensource
 bsl-1.0 | boost | boost software license | 1( 0)? | bsl 1 0 | boost org license 1 0
 busl-1.1 | business | business source license | 1 1 | busl 1 1 | mariadb com bsl11
 cc0-1.0 | cc0 | cc0 license;cc0 public domain dedication | 1( 0)? | cc0 1 0 | creativecommons org publicdomain zero 1 0
-cc-by-2.0 | by | cc by;creative commons attribution | 2( 0)? | cc by 2 0 | creativecommons org licenses by 2 0
-cc-by-3.0 | by | cc by;creative commons attribution | 3( 0)? | cc by 3 0 | creativecommons org licenses by 3 0
-cc-by-4.0 | by | cc by;creative commons attribution | 4( 0)? | cc by 4 0 | creativecommons org licenses by 4 0
-cc-by-sa-3.0 | sa | cc by sa;creative commons attribution share ?alike | 3( 0)? | cc by sa 3 0 | creativecommons org licenses by sa 3 0
-cc-by-sa-4.0 | sa | cc by sa;creative commons attribution share ?alike | 4( 0)? | cc by sa 4 0 | creativecommons org licenses by sa 4 0
-cc-by-nc-4.0 | nc | cc by nc;creative commons attribution non ?commercial | 4( 0)? | cc by nc 4 0 | creativecommons org licenses by nc 4 0
-cc-by-nd-4.0 | nd | cc by nd;creative commons attribution no ?deriv(ative)?s | 4( 0)? | cc by nd 4 0 | creativecommons org licenses by nd 4 0
-cc-by-nc-sa-4.0 | nc | cc by nc sa;creative commons attribution non ?commercial share ?alike | 4( 0)? | cc by nc sa 4 0 | creativecommons org licenses by nc sa 4 0
-cc-by-nc-nd-4.0 | nc | cc by nc nd;creative commons attribution non ?commercial no ?deriv(ative)?s | 4( 0)? | cc by nc nd 4 0 | creativecommons org licenses by nc nd 4 0
+cc-by-2.0 | cc by;attribution | cc by;creative commons attribution | 2( 0)? | cc by 2 0 | creativecommons org licenses by 2 0
+cc-by-3.0 | cc by;attribution | cc by;creative commons attribution | 3( 0)? | cc by 3 0 | creativecommons org licenses by 3 0
+cc-by-4.0 | cc by;attribution | cc by;creative commons attribution | 4( 0)? | cc by 4 0 | creativecommons org licenses by 4 0
+cc-by-sa-3.0 | by sa;attribution | cc by sa;creative commons attribution share ?alike | 3( 0)? | cc by sa 3 0 | creativecommons org licenses by sa 3 0
+cc-by-sa-4.0 | by sa;attribution | cc by sa;creative commons attribution share ?alike | 4( 0)? | cc by sa 4 0 | creativecommons org licenses by sa 4 0
+cc-by-nc-4.0 | by nc;attribution | cc by nc;creative commons attribution non ?commercial | 4( 0)? | cc by nc 4 0 | creativecommons org licenses by nc 4 0
+cc-by-nd-4.0 | by nd;attribution | cc by nd;creative commons attribution no ?deriv(ative)?s | 4( 0)? | cc by nd 4 0 | creativecommons org licenses by nd 4 0
+cc-by-nc-sa-4.0 | by nc;attribution | cc by nc sa;creative commons attribution non ?commercial share ?alike | 4( 0)? | cc by nc sa 4 0 | creativecommons org licenses by nc sa 4 0
+cc-by-nc-nd-4.0 | by nc;attribution | cc by nc nd;creative commons attribution non ?commercial no ?deriv(ative)?s | 4( 0)? | cc by nc nd 4 0 | creativecommons org licenses by nc nd 4 0
 odbl-1.0 | database | open database license | 1( 0)? | odbl 1 0 | opendatacommons org licenses odbl
 odc-by-1.0 | commons | open data commons attribution license | 1( 0)? | odc by 1 0 | opendatacommons org licenses by
 pddl-1.0 | commons | open data commons public domain dedication and license | 1( 0)? | pddl 1 0 | opendatacommons org licenses pddl
@@ -81,6 +81,9 @@ _APART = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # between words: ASCII but
 # Words of which every phrase and signature holds one.
 _MENTIONS = ["license", "licence", "licensed", "licenses", "spdx", "gnu", "agpl", "cc", "cc0", "commons", "attribution",
              "unlicense", "creativecommons", "eclipse", "joinup", "mariadb", "mozilla", "scripts", "wtfpl"]
+# Names that are also written in one word with their version, as in gplv3.
+_SHORT = ("agpl", "fdl", "gfdl", "gpl", "lgpl")
+_MENTIONS += [name + version for name in _SHORT for version in ("", "1", "2", "3", "v1", "v2", "v3")]
 _MARK = "\u0001"  # not a character of any word
 
 
@@ -98,16 +101,21 @@ class Signature:
 def _signatures() -> list[Signature]:
     found = []
     for line in LICENSES.strip().split("\n"):
-        label, keyword, names, version, spdx, address = (x.strip() for x in _fields(line))
-        name = "|".join(names.split(";"))
+        label, keywords, names, version, spdx, address = (x.strip() for x in _fields(line))
+        held: dict[str, list[str]] = {}
+        for name in names.split(";"):
+            held.setdefault(next(k for k in keywords.split(";") if k in name), []).append(name)
         found += [Signature(label, "spdx", f"spdx license identifier (?:{spdx})", 0, 1.0),
                   Signature(label, address.split(" ")[0], address, 0, 0.95)]
-        if version:
-            found += [Signature(label, keyword, f"(?:{name}) (?:v ?|version )?(?:{version})", 1, 0.9),
-                      Signature(label, keyword, f"version (?:{version}) of the (?:{name})", 1, 0.9)]
-        else:
-            found += [Signature(label, keyword, f"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?(?:{name})", 1, 0.9),
-                      Signature(label, keyword, f"(?:{name})", 2, 0.6)]
+        for keyword, same in held.items():
+            name = "|".join(same)
+            if version:
+                before = "|".join(n + (" ?" if n.split(" ")[-1] in _SHORT else " ") for n in same)
+                found += [Signature(label, keyword, f"(?:{before})(?:v ?|version )?(?:{version})", 1, 0.9),
+                          Signature(label, keyword, f"version (?:{version}) of the (?:{name})", 1, 0.9)]
+            else:
+                found += [Signature(label, keyword, f"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?(?:{name})", 1, 0.9),
+                          Signature(label, keyword, f"(?:{name})", 2, 0.6)]
     return found
 
 
