@@ -20,12 +20,14 @@ from wordmill.llm.tables import read_table
 class Rule:
     """A kind of secret. The leftmost longest matches of ``pattern`` that do not overlap are
     taken; of these, a match is reported if what follows its ``prefix`` has ``least``
-    characters. ``prefix`` is a Python pattern."""
+    characters. ``prefix`` is a Python pattern. ``rest`` is an optional group that belongs to the
+    match where it follows ``pattern``."""
 
     kind: str
     pattern: str
     least: int = 1
     prefix: str = ""
+    rest: str = ""
 
 
 _NAME = "([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
@@ -34,6 +36,12 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 20),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+# What follows the first line of a private key: all up to its last line or, where that is missing, header
+# lines, runs of key characters and one shorter run, which may be the word after a key that is cut off.
+_BETWEEN = r"""([\x00-\x20"'+,;>#*|]|\\[nrt])*"""
+_KEY_REST = (r"((-{0,4}[^-])*-----END [A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----"
+             rf"|({_BETWEEN}(Proc-Type|DEK-Info|Version|Comment|Charset|Hash): [^\n\\]*)*"
+             rf"({_BETWEEN}[A-Za-z0-9+/=]{{16,}})*({_BETWEEN}[A-Za-z0-9+/=]{{1,15}})?)?")
 # Public formats of tokens that services issue.
 TOKEN_RULES = (
     Rule("github", "(gh[opsur]_[A-Za-z0-9]+|github_pat_[A-Za-z0-9_]+)", 40),
@@ -41,7 +49,7 @@ TOKEN_RULES = (
     Rule("google", "AIza[A-Za-z0-9_-]+", 39),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("npm", "npm_[A-Za-z0-9]+", 40),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----", rest=_KEY_REST),
     Rule("slack", "xox[abeprs]-[A-Za-z0-9-]+", 20),
     Rule("stripe", "[rs]k_(live|test)_[A-Za-z0-9]+", 24),
     Rule("url_login", r"[a-z]+://[A-Za-z0-9._~-]+:[^\x00-\x20/@]+@", 3, r"[^:]*://[^:]*:"),
@@ -52,7 +60,7 @@ TOKEN_RULES = (
 def compiled(rules: tuple[Rule, ...]):
     """The automaton of all rules together, one for each rule, and the prefixes."""
     return (compile_patterns([r.pattern for r in rules], backwards=True, anywhere=True),
-            [compile_patterns([r.pattern]) for r in rules],
+            [compile_patterns([r.pattern + r.rest]) for r in rules],
             [re.compile(r.prefix.encode()) for r in rules])
 
 
