@@ -24,6 +24,20 @@ def test_main_text_at_the_path_of_the_host(spark):
     assert got[0].text == f"{long}& co\nb c"
 
 
+def test_article_in_sibling_containers(spark):
+    one, two = "first half " * 30, "other half " * 30
+    page = lambda a, b: f"<body><p>top</p><div class=story1><p>{a}</div><div class=ad>buy</div><p>more from us</p><div class=story2><p>{b}</div></body>"
+    rows = [(i, "http://a.example/x", page(one, two)) for i in range(3)] + [(3, "http://a.example/y", page(one, "")), (4, None, page(two, one))]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    one, two = one.strip(), two.strip()
+    assert got == {0: f"{one}\n{two}", 1: f"{one}\n{two}", 2: f"{one}\n{two}", 3: one, 4: f"{two}\n{one}"}
+
+
+def test_paragraphs_in_containers_keep_their_common_one():
+    page = "<body><p>top</p><div class=wrap><div>some words</div><div>and others</div></div>"
+    assert main_text.main_text(page) == ("some words\nand others", ">body>div.wrap")
+
+
 def test_url_filter_as_of_each_capture(spark):
     day = lambda n: datetime(2026, 1, 1) + timedelta(days=n)
     entries = [("spam", "Bad.example", True, day(10)), ("spam", "bad.example", False, day(50)), ("spam", "bad.example", True, day(90)),

@@ -1,7 +1,7 @@
 """Main text of web pages: hosts agree on where their articles stand.
 
-Every page scores its containers and votes for the path of the best one, written with tags and
-classes but without numbers. The votes are counted per host, and each page is read again at its
+Every page scores its containers, those at one path together, and votes for the best path, written
+with tags and classes but without numbers. The votes are counted per host, and each page is read again at its
 host's winning path.
 """
 
@@ -115,20 +115,34 @@ def read_page(html: str) -> tuple[list[str], list[_Node]]:
     return blocks, found
 
 
-def best_container(blocks: list[str], nodes: list[_Node]) -> _Node:
-    """The container with the most text for its kind; the deeper of two that are equal."""
+def best_containers(blocks: list[str], nodes: list[_Node]) -> list[_Node]:
+    """The containers at the path with the most text for their kind.
+
+    Of equal paths, one with a single container comes before those that split its text, then the deeper.
+    """
     sizes = [0]
     for b in blocks:
         sizes.append(sizes[-1] + len(b))
-    return max(nodes, key=lambda n: ((sizes[n.last] - sizes[n.first]) * n.weight, len(n.path)))
+    places: dict[str, list[_Node]] = {}
+    for n in nodes:
+        places.setdefault(n.path, []).append(n)
+
+    def worth(place: list[_Node]) -> tuple[float, bool, int]:
+        text = sum((sizes[n.last] - sizes[n.first]) * n.weight for n in place)
+        return round(text, 6), sum(n.last > n.first for n in place) < 2, len(place[0].path)
+
+    return max(places.values(), key=worth)
 
 
 def main_text(html: str | None, path: str | None = None) -> tuple[str, str]:
-    """Text and path of a page's article: at ``path`` if the page has text there, else its own best."""
+    """Text and path of a page's article: at ``path`` if the page has text there, else at its own best.
+
+    An article may be split into several containers at one path; they never lie inside each other.
+    """
     blocks, nodes = read_page(html or "")
     there = [n for n in nodes if n.path == path and n.last > n.first]
-    node = best_container(blocks, there or nodes)
-    return "\n".join(blocks[node.first : node.last]), node.path
+    place = there or best_containers(blocks, nodes)
+    return "\n".join(b for n in place for b in blocks[n.first : n.last]), place[0].path
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +166,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     markup and reader comments. Character references are decoded, white space inside a block
     becomes one space, and blocks are joined in page order by a line feed. A null or empty page
     gives empty text. A page whose host has no winning path, or that has no text there, or whose
-    url is null, uses its own best container. Ids may be null or repeat; other columns are ignored.
+    url is null, uses its own best path. All containers at a path are joined, so an article that an
+    advert splits stays whole. Ids may be null or repeat; other columns are ignored.
 
     Of a host's paths the one with most votes wins, then the one with most text, then the first
     in the alphabet. Only counts leave the voting tasks, so a host with a third of all pages
