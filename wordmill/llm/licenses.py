@@ -74,13 +74,41 @@ elastic-2.0 | elastic | elastic license | 2( 0)? | elastic 2 0 | elastic co lice
 sspl-1.0 | side | server side public license | 1( 0)? | sspl 1 0 | mongodb com licensing server side public license
 """
 
+# Sentences of license notices that need not name the license: label | keyword | pattern.
+# Of notices that begin alike the longest counts, so a further condition makes another license.
+NOTICES = """
+bsd-2-clause | redistribution and use | redistribution and use in source and binary forms
+bsd-3-clause | redistribution and use | redistribution and use in source and binary forms(?: (?!advertising )[^ ]+){1,200}? endorse or promote products
+bsd-4-clause | redistribution and use | redistribution and use in source and binary forms(?: [^ ]+){1,120}? all advertising materials mentioning features(?: [^ ]+){1,120}? endorse or promote products
+apache-1.1 | apache software foundation | redistribution and use in source and binary forms(?: [^ ]+){1,200}? apache software foundation must not be used to endorse or promote products derived
+openssl | openssl project | redistribution and use in source and binary forms(?: [^ ]+){1,200}? openssl project must not be used to endorse or promote products derived
+mit | permission is hereby granted | permission is hereby granted free of charge
+mit-0 | permission is hereby granted | permission is hereby granted free of charge to any person(?: [^ ]+){1,60}? furnished to do so(?! subject)
+ncsa | permission is hereby granted | permission is hereby granted free of charge to any person(?: [^ ]+){1,30}? to deal with the software
+bsl-1.0 | permission is hereby granted | permission is hereby granted free of charge to any person or organization obtaining a copy
+0bsd | with or without fee | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted
+isc | with or without fee | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that
+postgresql | without a written agreement | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+apache-2.0 | required by applicable law | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+eupl-1.2 | required by applicable law | unless required by applicable law or agreed to in writing software distributed under the licence is distributed on an as is basis
+gpl-1.0 | free software foundation | gnu general public license as published by the free software foundation (?:either )?version 1
+gpl-2.0 | free software foundation | gnu general public license as published by the free software foundation (?:either )?version 2
+gpl-3.0 | free software foundation | gnu general public license as published by the free software foundation (?:either )?version 3
+lgpl-2.1 | free software foundation | gnu lesser general public license as published by the free software foundation (?:either )?version 2 1
+lgpl-3.0 | free software foundation | gnu lesser general public license as published by the free software foundation (?:either )?version 3
+agpl-3.0 | free software foundation | gnu affero general public license as published by the free software foundation (?:either )?version 3
+zlib | alter it and redistribute | permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely
+unlicense | unencumbered software | this is free and unencumbered software released into the public domain
+"""
+
 # Phrases that are always reported, whatever else is found, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 _APART = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # between words: ASCII but letters and digits
 # Words of which every phrase and signature holds one.
 _MENTIONS = ["license", "licence", "licensed", "licenses", "spdx", "gnu", "agpl", "cc", "cc0", "commons", "attribution",
-             "unlicense", "creativecommons", "eclipse", "joinup", "mariadb", "mozilla", "scripts", "wtfpl"]
+             "unlicense", "creativecommons", "eclipse", "joinup", "mariadb", "mozilla", "scripts", "wtfpl", "redistribution",
+             "hereby", "redistribute", "unencumbered"]
 # Names that are also written in one word with their version, as in gplv3.
 _SHORT = ("agpl", "fdl", "gfdl", "gpl", "lgpl")
 _MENTIONS += [name + version for name in _SHORT for version in ("", "1", "2", "3", "v1", "v2", "v3")]
@@ -116,7 +144,8 @@ def _signatures() -> list[Signature]:
             else:
                 found += [Signature(label, keyword, f"(?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?(?:{name})", 1, 0.9),
                           Signature(label, keyword, f"(?:{name})", 2, 0.6)]
-    return found
+    notices = (line.split(" | ") for line in NOTICES.strip().split("\n"))
+    return found + [Signature(label, keyword, pattern, 1, 0.9) for label, keyword, pattern in notices]
 
 
 def _fields(line: str) -> list[str]:
