@@ -79,6 +79,16 @@ def test_mixing_meets_targets(spark, sf001):
         assert abs((tokens * got.rate).sum() - share * tokens.sum()) < 0.001 * got.n_words.sum()
 
 
+def test_documents_taken_add_up_to_their_rates(spark, monkeypatch):
+    """Each domain has one rate, near a whole number."""
+    wanted = {"clean": 0.95, "poor": 1.08, "toxic": 0.08}
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, wanted)), (F.col("id") % 3 + 1).cast("int")).alias("domain"))
+    rate = F.element_at(F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair]), F.col("domain"))
+    monkeypatch.setattr(mixing, "mixing_rates", lambda docs, labels: docs.select("doc_id", rate.alias("rate")))
+    taken = {r.domain: r["count"] for r in mixing.mix_documents(docs, docs).groupBy("domain").count().collect()}
+    assert all(abs(taken.get(domain, 0) - 10_000 * rate) < 150 for domain, rate in wanted.items())
+
+
 def test_domains_of_unseen_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     unseen = labels.where("doc_id % 4 = 0").toPandas().set_index("doc_id").toxic

@@ -193,17 +193,16 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing_rates(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame, slack: float = 0.1) -> DataFrame:
+def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with each row taken as often as its rate says, with all its columns.
 
-    A rate within ``slack`` of a whole number counts as that number; of another, the fraction
-    decides by a hash of the id, the same in every run. So documents that the targets leave
-    alone are neither lost nor repeated. Rows without an id are taken once.
+    A hash of the id, the same in every run, decides whether the fraction of a rate gives one more
+    copy. Over many documents the copies add up to the rates, so the documents taken meet the
+    targets that the rates meet. Rows without an id are taken once.
     """
     rates = mixing_rates(docs, labels).where("doc_id is not null").groupBy("doc_id").agg(F.avg("rate").alias("rate"))
-    near = F.abs(F.col("rate") - F.round("rate")) <= slack
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    copies = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int")
+    copies = F.floor(F.col("rate") + chance).cast("int")
     changed = materialise(rates.select("doc_id", copies.alias("_copies")).where("_copies <> 1"), "copies")
     once = docs.join(changed, "doc_id", "left_anti").select(docs.columns)
     more = (docs.join(changed.where("_copies > 1"), "doc_id")
