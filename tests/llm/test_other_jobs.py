@@ -79,14 +79,19 @@ def test_mixing_meets_targets(spark, sf001):
         assert abs((tokens * got.rate).sum() - share * tokens.sum()) < 0.001 * got.n_words.sum()
 
 
-def test_documents_taken_add_up_to_their_rates(spark, monkeypatch):
-    """Each domain has one rate, near a whole number."""
+def test_documents_taken_meet_the_targets(spark, monkeypatch):
+    """Each document is of one domain, whose rate is near a whole number."""
     wanted = {"clean": 0.95, "poor": 1.08, "toxic": 0.08}
-    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, wanted)), (F.col("id") % 3 + 1).cast("int")).alias("domain"))
-    rate = F.element_at(F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair]), F.col("domain"))
-    monkeypatch.setattr(mixing, "mixing_rates", lambda docs, labels: docs.select("doc_id", rate.alias("rate")))
-    taken = {r.domain: r["count"] for r in mixing.mix_documents(docs, docs).groupBy("domain").count().collect()}
+    names = list(wanted)
+    judged = lambda texts: (np.ones(len(texts)), np.array([[float(t.as_py().decode() == n) for n in names] for t in texts]).reshape(-1, 3))
+    monkeypatch.setattr(mixing, "fit_domains", lambda docs, labels: judged)
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, names)), (F.col("id") % 3 + 1).cast("int")).alias("text"),
+                                      F.lit("kept").alias("_copies"), F.array(F.lit(1)).alias("chance"))
+    got = mixing.mix_documents(docs, docs, wanted)
+    assert got.schema == docs.schema
+    taken = {r.text: r["count"] for r in got.groupBy("text").count().collect()}
     assert all(abs(taken.get(domain, 0) - 10_000 * rate) < 150 for domain, rate in wanted.items())
+    assert mixing.mix_documents(docs.select(F.lit(None).cast("long").alias("doc_id"), "text"), docs, wanted).count() == 30_000
 
 
 def test_domains_of_unseen_documents(spark, sf001):

@@ -8,7 +8,7 @@ the expected tokens of each domain meet their targets.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -75,10 +75,10 @@ def _telling_words(labelled: DataFrame) -> dict[bytes, int]:
     return {bytes(r["word"]): i for i, r in enumerate(top)}
 
 
-def domain_posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, weight, posteriors)`` of every document: its words and its probability per domain.
+def fit_domains(docs: DataFrame, labels: DataFrame) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the words of each text of a column, and its probability per domain.
 
-    Without labelled documents of at least two domains, all are alike in every document.
+    Without labelled documents of at least two domains, all domains are alike in every document.
     """
     labelled = _labelled(docs, labels)
     kinds = len(DOMAINS)
@@ -98,17 +98,27 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame) -> DataFrame:
     else:
         vocabulary, weights, bias = {}, np.zeros((kinds, SHAPES)), np.zeros(kinds)
 
+    def judged(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        sizes, found = np.ones(len(texts)), np.empty((len(texts), kinds))
+        for row, text in enumerate(texts):
+            data = text.as_py()
+            seen = text_features(data, vocabulary)
+            score = bias + weights[:, list(seen)] @ np.array(list(seen.values()))
+            share = np.exp(score - score.max())
+            found[row] = share / share.sum()
+            sizes[row] = max(1, len(text_words(data)))
+        return sizes, found
+
+    return judged
+
+
+def domain_posteriors(docs: DataFrame, judged: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``(id, weight, posteriors)`` of every document by a fitted function."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, found = [], []
-            for text in batch.column(1):
-                data = text.as_py()
-                seen = text_features(data, vocabulary)
-                score = bias + weights[:, list(seen)] @ np.array(list(seen.values()))
-                share = np.exp(score - score.max())
-                found.append(share / share.sum())
-                sizes.append(float(max(1, len(text_words(data)))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.float64()), pa.array(found, pa.list_(pa.float64()))],
+            sizes, found = judged(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(list(found), pa.list_(pa.float64()))],
                                              names=["id", "weight", "posteriors"])
 
     source = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
@@ -152,8 +162,8 @@ def _domain_tokens(members: DataFrame, steps: list[np.ndarray], kinds: int) -> t
     return values[:kinds], values[kinds:].reshape(kinds, kinds)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
-    """``members`` of ``(id, weight, posteriors)`` with a ``rate``, zero or more, for each.
+def fit_steps(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, max_steps: int = 40) -> list[np.ndarray]:
+    """Gradient steps that give each of ``members``, ``(id, weight, posteriors)``, its rate, zero or more.
 
     Minimises the squared distance between the expected tokens of the domains and ``targets``,
     measured in the products of the posteriors so that one step settles what no bound holds
@@ -169,7 +179,16 @@ def fit_rates(members: DataFrame, targets: np.ndarray, tolerance: float = 1e-4,
         if np.abs(tokens - targets).max(initial=0) <= tolerance * max(targets.sum(), 1e-9):
             break
         steps.append(scale @ (tokens - targets))
-    return _with_rates(members, steps)
+    return steps
+
+
+def fit_rates(members: DataFrame, targets: np.ndarray) -> DataFrame:
+    """``members`` with the ``rate`` that ``fit_steps`` finds for each."""
+    return _with_rates(members, fit_steps(members, targets))
+
+
+def _targets(members: DataFrame, shares: Mapping[str, float]) -> np.ndarray:
+    return _domain_tokens(members, [], len(DOMAINS))[0] * np.array([shares[d] for d in DOMAINS])
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, shares: Mapping[str, float] = TARGETS) -> DataFrame:
@@ -181,9 +200,8 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, shares: Mapping[str, float]
     Labels that are null, repeat an id or name no document are passed over. Ids may be null or
     repeat; other columns are ignored.
     """
-    members = materialise(domain_posteriors(docs, labels), "posteriors")
-    present = _domain_tokens(members, [], len(DOMAINS))[0]
-    fitted = fit_rates(members, present * np.array([shares[d] for d in DOMAINS]))
+    members = materialise(domain_posteriors(docs, fit_domains(docs, labels)), "posteriors")
+    fitted = fit_rates(members, _targets(members, shares))
     chances = [F.col("posteriors")[i].alias(d) for i, d in enumerate(DOMAINS)]
     return fitted.select(F.col("id").alias("doc_id"), F.col("weight").cast("long").alias("n_words"), *chances, "rate")
 
@@ -193,18 +211,25 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing_rates(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, labels: DataFrame, shares: Mapping[str, float] = TARGETS) -> DataFrame:
     """``docs`` with each row taken as often as its rate says, with all its columns.
 
     A hash of the id, the same in every run, decides whether the fraction of a rate gives one more
     copy. Over many documents the copies add up to the rates, so the documents taken meet the
-    targets that the rates meet. Rows without an id are taken once.
+    targets that the rates meet. Rows without an id are taken once. A document's rate is worked out
+    where it is read, so no table of rates is joined to the documents.
     """
-    rates = mixing_rates(docs, labels).where("doc_id is not null").groupBy("doc_id").agg(F.avg("rate").alias("rate"))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    copies = F.floor(F.col("rate") + chance).cast("int")
-    changed = materialise(rates.select("doc_id", copies.alias("_copies")).where("_copies <> 1"), "copies")
-    once = docs.join(changed, "doc_id", "left_anti").select(docs.columns)
-    more = (docs.join(changed.where("_copies > 1"), "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
-    return once.union(more)
+    judged = fit_domains(docs, labels)
+    members = materialise(domain_posteriors(docs, judged), "posteriors")
+    steps = fit_steps(members, _targets(members, shares))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chance = batch.column("chance").to_numpy(zero_copy_only=False)
+            rates = _rates(judged(batch.column("text"))[1], steps)
+            copies = np.where(np.isnan(chance), 1, np.floor(rates + np.nan_to_num(chance))).astype(np.int64)
+            yield batch.select(["doc"]).take(pa.array(np.repeat(np.arange(batch.num_rows), copies)))
+
+    chance = F.when(F.col("doc_id").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000)
+    source = docs.select(F.struct("*").alias("doc"), F.col("text").cast("binary").alias("text"), chance.alias("chance"))
+    return source.mapInArrow(run, source.select("doc").schema).select("doc.*")

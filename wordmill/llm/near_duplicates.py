@@ -329,5 +329,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = materialise(near_duplicate_groups(docs, id_col, text_col), "groups").where(F.col(id_col).isNotNull())
     gone = groups.where("not kept").select(id_col).distinct()
     repeated = groups.where("kept").groupBy(id_col).count().where("count > 1").select(id_col)
+    if repeated.isEmpty():
+        return docs.join(gone, id_col, "left_anti").select(docs.columns)
     single = docs.join(gone.union(repeated), id_col, "left_anti").select(docs.columns)
     return single.union(docs.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))

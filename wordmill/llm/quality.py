@@ -126,13 +126,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_rejected(docs: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with all their columns.
 
-    Rows that repeat an id go only if all of them are rejected; rows without an id, only by
-    the rules for single documents.
+    Each row is judged by itself and by its host, as in ``judge_documents``, and carries its
+    counts until the verdict; only the rates of the hosts are joined to it.
     """
-    verdicts = judge_documents(docs)
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").select(docs.columns)
     counts = evaluated_once(text_metrics(F.col("text")))
-    nameless = (docs.where(F.col("doc_id").isNull()).select(F.struct(*docs.columns).alias("doc"), counts.alias("m"))
-                .select("doc", "m.*").where(~_base_failed() & ~_cluttered(F.lit(0.0))).select("doc.*"))
-    return named.union(nameless)
+    measured = docs.select(F.struct("*").alias("doc"), counts.alias("m")).select("doc", "m.*")
+    checked = materialise(measured.withColumn("base_failed", _base_failed()), "quality")
+    failed = F.col("base_failed") | _cluttered(F.lit(0.0))
+    rates = materialise(host_failure_rates(checked.select(F.col("doc.source").alias("host"), failed.alias("failed"))), "host-rates")
+    rate = F.coalesce("rate", F.lit(0.0))
+    return (checked.join(rates, F.col("doc.source") == F.col("host"), "left")
+            .where(~F.col("base_failed") & ~_cluttered(rate) & (rate <= MAX_HOST_RATE)).select("doc.*"))
