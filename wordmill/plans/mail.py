@@ -22,7 +22,7 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages an ingest lands: one per id, latest version, with sender."""
-    return mail.latest_messages(mail.parse_lines(export_lines(spark, data_dir)))
+    return mail.latest_messages(mail.parse_lines(export_lines(spark, data_dir))).drop("export_file", "line_no")
 
 
 def json_corrupt_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.payloads import csv_parsed, gunzip_text, json_object_fields
 from wordmill.functions.text import nonempty_lines
+from wordmill.sources.json_schema import infer_fields
 from wordmill.sources.tables import read_table
 
 
@@ -26,6 +27,13 @@ def json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("malformed", F.col("fields").isNull())
 
 
+def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types of the mail export's lines and of the JSON payloads: (source, field, type, filled)."""
+    lines = read_table(spark, data_dir, "mail_export").select(F.lit("mail_export").alias("table"), F.col("line").alias("text"))
+    texts = payloads(spark, data_dir, "json").select(F.lit("payloads").alias("table"), F.col("payload").alias("text"))
+    return infer_fields(lines.union(texts), "text", F.col("table"))
+
+
 def csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     df = payloads(spark, data_dir, "csv")
     return df.select("payload_id", csv_parsed(F.col("payload")).alias("parsed")).select("payload_id", "parsed.*")

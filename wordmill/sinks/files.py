@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wordmill.sources.json_schema import read_json_lines
 from wordmill.sources.tables import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 # Timestamps are written with microseconds so they read back unchanged.
@@ -35,7 +36,10 @@ def write_gzip_json(df: DataFrame, path: str) -> None:
     df.write.mode("error").options(**JSON_OPTIONS).option("compression", "gzip").json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """JSON lines as typed rows; without a schema it is inferred from all lines, and lines that are no object are left out."""
+    if schema is None:
+        return read_json_lines(read_text_lines(spark, path))
     return spark.read.options(**JSON_OPTIONS).schema(schema).json(path)
 
 

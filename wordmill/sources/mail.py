@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordmill.functions.columns import evaluated_once
 from wordmill.functions.text import decode_utf8, is_blank
 
 # The mail message fields, in the order of the mail table.
@@ -29,24 +30,33 @@ MAIL_FIELDS = [
 MAIL_SCHEMA = T.StructType(MAIL_FIELDS)
 MAIL_COLUMNS = [f.name for f in MAIL_FIELDS]
 CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(MAIL_FIELDS + [T.StructField(CORRUPT, T.StringType())])
+# Every value is first taken as text, which no JSON type fails; then it gets the type of its field.
+_TEXTS = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in MAIL_COLUMNS]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse export lines into the mail fields plus ``line`` and ``_corrupt_record``.
 
     Blank lines give no row. A line that is a JSON object fills the fields by name and has a
-    null ``_corrupt_record``; any other line (plain text, truncated JSON, a JSON value that is
-    not an object) has all fields null and ``_corrupt_record`` = the line as written.
+    null ``_corrupt_record``; any other line (plain text, truncated JSON, an object with more text
+    behind it, a JSON value that is not an object) has all fields null and ``_corrupt_record`` = the
+    line as written. A value of another type than its field's is converted if it can be, else null.
     """
     keep = [c for c in lines.columns if c != line_col]
     df = lines.where(~is_blank(F.col(line_col)))
-    parsed = F.from_json(F.col(line_col), _PARSE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    is_object = F.ltrim(F.col(line_col)).startswith("{")
-    df = df.withColumn("__p", parsed)
-    ok = is_object & F.col("__p").isNotNull() & F.col(f"__p.{CORRUPT}").isNull()
-    fields = [F.when(ok, F.col(f"__p.{c}")).alias(c) for c in MAIL_COLUMNS]
+    # As the only element of an array, an object with anything behind it is not JSON.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), _TEXTS, _STRICT)
+    df = df.withColumn("__p", evaluated_once(F.when(F.col(line_col).rlike(r"\A[ \t\r\n]*\{"), parsed)))
+    first = F.get("__p", 0)
+    ok = F.coalesce((F.size("__p") == 1) & first.isNotNull(), F.lit(False))
+
+    def typed(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.ArrayType):
+            return F.from_json(first[field.name], field.dataType)
+        return first[field.name].try_cast(field.dataType)
+
+    fields = [F.when(ok, typed(f)).alias(f.name) for f in MAIL_FIELDS]
     return df.select(*keep, F.col(line_col).alias("line"), *fields, F.when(~ok, F.col(line_col)).alias(CORRUPT))
 
 
@@ -97,7 +107,7 @@ def sender_of(raw: Column) -> Column:
 
 def latest_messages(parsed: DataFrame) -> DataFrame:
     """One row per message id: the version with the highest historyId as a number, ties to
-    the later export file, then the later line. Adds ``sender``.
+    the later export file, then the later line. Adds ``sender``, ``export_file`` and ``line_no``.
 
     A hash aggregate on the id keeping the maximum of an ordering struct; partial
     aggregation runs before the shuffle, so repeated exports of a message shrink map-side.
@@ -106,10 +116,15 @@ def latest_messages(parsed: DataFrame) -> DataFrame:
     order = F.struct(F.col("historyId").try_cast("decimal(38,0)").alias("h"), F.col("export_file").alias("f"),
                      F.col("line_no").alias("l"), F.struct(*MAIL_COLUMNS).alias("m"))
     best = messages.groupBy("id").agg(F.max(order).alias("b"))
-    out = best.select(*[F.col(f"b.m.{c}").alias(c) for c in MAIL_COLUMNS])
+    out = best.select(*[F.col(f"b.m.{c}").alias(c) for c in MAIL_COLUMNS], F.col("b.f").alias("export_file"), F.col("b.l").alias("line_no"))
     return out.withColumn("sender", sender_of(F.col("raw")))
 
 
+def _version(message: DataFrame) -> Column:
+    """What orders the versions of a message: a later one is larger."""
+    return F.struct(F.coalesce(message["historyId"].try_cast("decimal(38,0)"), F.lit(-1)).alias("h"), message["export_file"].alias("f"), message["line_no"].alias("l"))
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Lines that are not messages: not JSON objects, or without a non-null id."""
     return parsed.where(F.col(CORRUPT).isNotNull() | F.col("id").isNull()) \
@@ -138,8 +153,7 @@ def decode_raw(messages: DataFrame) -> DataFrame:
 def read_mail_table(spark: SparkSession, path: str) -> DataFrame:
     """The landed mail table read through a glob over its part files: latest row per id."""
     df = spark.read.schema(LANDED_SCHEMA).parquet(path.rstrip("/") + "/*.parquet")
-    order = F.struct(F.col("historyId").try_cast("decimal(38,0)"), F.col("landed_batch"), F.struct(*MAIL_COLUMNS, "sender").alias("m"))
-    best = df.groupBy("id").agg(F.max(order).alias("b"))
+    best = df.groupBy("id").agg(F.max(F.struct(_version(df), F.struct(*MAIL_COLUMNS, "sender").alias("m"))).alias("b"))
     return best.select(*[F.col(f"b.m.{c}").alias(c) for c in MAIL_COLUMNS + ["sender"]])
 
 
@@ -153,6 +167,8 @@ def _read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 LANDED_SCHEMA = T.StructType(MAIL_FIELDS + [T.StructField("sender", T.StringType()),
+                                            T.StructField("export_file", T.StringType()),
+                                            T.StructField("line_no", T.IntegerType()),
                                             T.StructField("landed_batch", T.StringType())])
 QUARANTINE_SCHEMA = T.StructType([T.StructField("export_file", T.StringType()),
                                   T.StructField("line_no", T.IntegerType()),
@@ -163,16 +179,14 @@ def land_export(spark: SparkSession, lines: DataFrame, table_path: str, quaranti
     """Append an export's messages to the Parquet mail table without erasing earlier rows.
 
     Only versions newer than what the table holds for an id are appended (an anti-join on
-    the id with the stored history id), so landing the same export again adds nothing. Lines
+    the id with the stored version), so landing the same export again adds nothing. Lines
     that are not messages are appended, once each, to the quarantine table.
     """
     parsed = parse_lines(lines)
     fresh = latest_messages(parsed).withColumn("landed_batch", F.lit(batch))
-    stored = _read_if_exists(spark, table_path, LANDED_SCHEMA).select(
-        F.col("id").alias("__id"), F.col("historyId").try_cast("decimal(38,0)").alias("__h"))
-    newer = fresh.join(stored, (fresh["id"] == stored["__id"])
-                       & (F.coalesce(stored["__h"], F.lit(-1)) >= F.coalesce(fresh["historyId"].try_cast("decimal(38,0)"), F.lit(-1))),
-                       "left_anti")
+    landed = _read_if_exists(spark, table_path, LANDED_SCHEMA)
+    stored = landed.select(F.col("id").alias("__id"), _version(landed).alias("__version"))
+    newer = fresh.join(stored, (fresh["id"] == stored["__id"]) & (stored["__version"] >= _version(fresh)), "left_anti")
     newer.select(*LANDED_SCHEMA.fieldNames()).write.mode("append").parquet(table_path)
     bad = quarantined(parsed).unionByName(blank_lines(lines))
     seen = _read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA).select("export_file", "line_no")
