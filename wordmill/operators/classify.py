@@ -1,16 +1,15 @@
-"""Trained models: a Naive Bayes sentiment classifier and a token-level entity tagger.
+"""A Naive Bayes sentiment classifier, fitted on Spark.
 
-Both are Spark ML pipelines fitted on Spark: features are hashed term indicators, so the
-feature space is fixed and nothing is collected to the driver; the fitted pipelines save
-and load like any other.
+Features are hashed term indicators, so the feature space is fixed and nothing is collected to
+the driver; the fitted pipeline saves and loads like any other.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceDetector, Tokenizer
@@ -55,52 +54,3 @@ def scoring_chain(model: PipelineModel) -> PipelineModel:
     """The fitted classifier without its label indexer, for texts that carry no label."""
     stages = [s for s in model.stages if s.__class__.__name__ != "StringIndexerModel"]
     return PipelineModel(stages)
-
-
-def token_features(tokens: DataFrame, sentence_col: str = "sentence_id", position_col: str = "position",
-                   word_col: str = "word") -> DataFrame:
-    """Per token, hashed context features: the word, its lower case, shape, suffixes and
-    the neighbouring words. Neighbours come from a window over each sentence, which
-    shuffles by sentence only."""
-    w = Window.partitionBy(sentence_col).orderBy(position_col)
-    word = F.col(word_col)
-
-    def shape(c):
-        return F.regexp_replace(F.regexp_replace(F.regexp_replace(c, r"\p{Lu}", "X"), r"\p{Ll}", "x"), r"\p{N}", "d")
-
-    prev1, next1 = F.lag(word, 1).over(w), F.lead(word, 1).over(w)
-    prev2, next2 = F.lag(word, 2).over(w), F.lead(word, 2).over(w)
-    df = tokens.withColumns({"__p1": prev1, "__n1": next1, "__p2": prev2, "__n2": next2})
-    terms = F.array(
-        F.concat(F.lit("w="), word), F.concat(F.lit("l="), F.lower(word)), F.concat(F.lit("s="), shape(word)),
-        F.concat(F.lit("s3="), F.lower(F.substring(word, -3, 3))),
-        F.concat(F.lit("p1="), F.coalesce(F.lower("__p1"), F.lit("^"))),
-        F.concat(F.lit("n1="), F.coalesce(F.lower("__n1"), F.lit("$"))),
-        F.concat(F.lit("ps="), F.coalesce(shape(F.col("__p1")), F.lit("^"))),
-        F.concat(F.lit("ns="), F.coalesce(shape(F.col("__n1")), F.lit("$"))),
-        F.concat(F.lit("p2="), F.coalesce(F.lower("__p2"), F.lit("^"))),
-        F.concat(F.lit("n2="), F.coalesce(F.lower("__n2"), F.lit("$"))),
-        F.concat(F.lit("pw="), F.coalesce(F.col("__p1"), F.lit("^")), F.lit("|"), word),
-        F.concat(F.lit("wn="), word, F.lit("|"), F.coalesce(F.col("__n1"), F.lit("$"))),
-    )
-    return df.withColumn("terms", terms).drop("__p1", "__n1", "__p2", "__n2")
-
-
-def entity_tagger(label_col: str = "ner") -> Pipeline:
-    """terms -> predicted tag: multinomial logistic regression over hashed context features."""
-    return Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
-        StringIndexer(inputCol=label_col, outputCol="label_index", handleInvalid="skip"),
-        LogisticRegression(featuresCol="features", labelCol="label_index", predictionCol="prediction_index",
-                           maxIter=60, regParam=1e-4, family="multinomial"),
-    ])
-
-
-def repair_iob(tags: DataFrame, sentence_col: str, position_col: str, tag_col: str, out_col: str) -> DataFrame:
-    """Make a tag sequence valid IOB2: an I- tag that does not continue the previous
-    token's entity of the same type becomes B-."""
-    prev = F.lag(tag_col, 1).over(Window.partitionBy(sentence_col).orderBy(position_col))
-    kind = F.substring(F.col(tag_col), 3, 100)
-    continues = prev.isNotNull() & (prev != "O") & (F.substring(prev, 3, 100) == kind)
-    fixed = F.when(F.col(tag_col).startswith("I-") & ~continues, F.concat(F.lit("B-"), kind)).otherwise(F.col(tag_col))
-    return tags.withColumn(out_col, fixed)

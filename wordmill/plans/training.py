@@ -3,12 +3,18 @@ entity tagger learned from the tagged corpus."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import is_blank
 from wordmill.operators import classify
+from wordmill.operators.entities import EntityTaggerModel
+from wordmill.operators.lookups import frequent_tags
+from wordmill.operators.models import TableModel
+from wordmill.operators.tagger import SequenceTaggerModel, entity_spans, repair_iob, score_spans, tag_sentences
 from wordmill.session import table_path, work_path
 from wordmill.sources.tables import read_table, tweet_texts
 from wordmill.sources.topic import TopicSource
@@ -48,17 +54,47 @@ def stream_trained_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_scores(spark, source, path, work_path(spark, "stream-trained-sentiment"))
 
 
+def held_out(corpus: DataFrame) -> DataFrame:
+    """The sentences that no tagger is trained on."""
+    return corpus.where(F.col("sentence_id") % 10 == 3)
+
+
+def _training(corpus: DataFrame) -> DataFrame:
+    return corpus.where(F.col("sentence_id") % 10 != 3)
+
+
+def train_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a tagger that sees the sentence around a word, save it, and tag the held-out reports with the saved copy.
+
+    ``frequent`` is the tag that the word has most often, for comparison.
+    """
+    corpus = read_table(spark, data_dir, "tagged_reports").dropDuplicates(["sentence_id", "position"])
+    path = work_path(spark, "pos-tagger")
+    SequenceTaggerModel.fit_corpus(_training(corpus), "pos", outputCol="pos", annotatorType="pos").write().save(path)
+    tagged = tag_sentences(held_out(corpus), SequenceTaggerModel.load(path)).withColumnRenamed("tag", "predicted")
+    frequent = frequent_tags(held_out(corpus), _training(corpus)).select("sentence_id", "position", F.col("pos").alias("gold"), "frequent")
+    return tagged.join(frequent, ["sentence_id", "position"]).select("sentence_id", "position", "word", "gold", "frequent", "predicted")
+
+
+def compare_entity_models(corpus: DataFrame, models: dict[str, TableModel]) -> DataFrame:
+    """Run one entity job with each model and count its entities against those of the ``ner`` tags, by type."""
+    gold = entity_spans(corpus, "ner")
+    scores = [score_spans(entity_spans(tag_sentences(corpus, model), "tag"), gold).select(F.lit(name).alias("model"), "*") for name, model in models.items()]
+    return reduce(DataFrame.union, scores)
+
+
+def entity_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gazetteer and the trained tagger on the held-out sentences of the tagged corpus."""
+    corpus = read_table(spark, data_dir, "tagged_corpus").dropDuplicates(["sentence_id", "position"])
+    return compare_entity_models(held_out(corpus), {
+        "gazetteer": EntityTaggerModel.from_gazetteer(read_table(spark, data_dir, "gazetteer")),
+        "trained": SequenceTaggerModel.fit_corpus(_training(corpus), "ner")})
+
+
 def train_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the tagger on the sentences whose id mod 10 is not 3 and tag the others from
-    their words alone."""
+    """Fit the tagger on the sentences that are not held out and tag the others from their words alone."""
     corpus = read_table(spark, data_dir, "tagged_corpus").select("sentence_id", "position", "word", "ner").dropDuplicates(["sentence_id", "position"])
-    feats = classify.token_features(corpus)
-    held = (F.col("sentence_id") % 10) == 3
-    model = classify.entity_tagger().fit(feats.where(~held))
-    indexer = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"][0]
-    labels = F.array(*[F.lit(x) for x in indexer.labels])
-    test = classify.scoring_chain(model).transform(classify.token_features(corpus.where(held).select("sentence_id", "position", "word")))
-    tagged = test.withColumn("raw_tag", F.get(labels, F.col("prediction_index").cast("int")))
-    fixed = classify.repair_iob(tagged, "sentence_id", "position", "raw_tag", "predicted")
-    gold = corpus.where(held).select("sentence_id", "position", F.col("ner").alias("gold"))
+    tagged = tag_sentences(held_out(corpus), SequenceTaggerModel.fit_corpus(_training(corpus), "ner"))
+    fixed = repair_iob(tagged, "sentence_id", "position", "tag", "predicted")
+    gold = held_out(corpus).select("sentence_id", "position", F.col("ner").alias("gold"))
     return fixed.join(gold, ["sentence_id", "position"]).select("sentence_id", "position", "word", "gold", "predicted")

@@ -15,8 +15,9 @@ from wordmill.operators.rows import document_rows, sentence_rows, token_rows
 from wordmill.operators.entities import EntityChunker, EntityTaggerModel
 from wordmill.operators.lookups import (LemmatizerModel, PosTaggerModel, SpellChecker, SpellCheckerModel, StemmerModel,
                                         WordEmbeddingsModel, correct_words)
-from wordmill.operators.models import join_model
+from wordmill.operators.models import TableModel, join_model
 from wordmill.operators.sentiment import LexiconSentimentModel
+from wordmill.operators.tagger import SequenceTaggerModel
 from wordmill.sinks import files
 from wordmill.sources.tables import TWEETS_SCHEMA, dedupe, read_csv_strings, read_table, sql_over_view, tweet_texts
 
@@ -189,10 +190,11 @@ def stem_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_rows(df, ["id"], aligned=["stem"]).select("id", "sentence_idx", "token_idx", "token", "stem")
 
 
-def explain_chain(spark: SparkSession, data_dir: str) -> PipelineModel:
+def explain_chain(spark: SparkSession, data_dir: str, pos_tagger: TableModel | None = None) -> PipelineModel:
     """Fit the explain chain on the tweets: sentences, tokens, spelling, lemmas, stems, tags.
 
-    Lemmas, stems and tags are taken from the spelling-corrected tokens."""
+    Lemmas, stems and tags are taken from the spelling-corrected tokens. ``pos_tagger`` is the stage
+    that makes ``pos`` of ``checked``; by default each word gets its most frequent tag."""
     base = PipelineModel(base_chain())
     corpus = read_table(spark, data_dir, "tagged_corpus")
     words = read_table(spark, data_dir, "word_vectors").select("word")
@@ -201,7 +203,7 @@ def explain_chain(spark: SparkSession, data_dir: str) -> PipelineModel:
         SpellChecker(words),
         LemmatizerModel.fit_corpus(corpus, inputCol="checked", outputCol="lemma"),
         StemmerModel(inputCol="checked", outputCol="stem"),
-        PosTaggerModel.fit_corpus(corpus, inputCol="checked", outputCol="pos"),
+        pos_tagger or PosTaggerModel.fit_corpus(corpus, inputCol="checked", outputCol="pos"),
     ])
     return pipeline.fit(texts(spark, data_dir))
 
@@ -279,15 +281,14 @@ def csv_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) ->
 
 
 def model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The explain job with another model set: the fitted explain chain (spelling, lemmas,
-    stems, tags) plus word vectors from the vector table and gazetteer entity tags, one row
-    per token. Stages are swapped by building the chain from other model tables."""
+    """The explain job with other models, one row per token: parts of speech and entities come from
+    trained taggers that see the sentence, and every token has a word vector."""
     vectors = read_table(spark, data_dir, "word_vectors")
-    gazetteer = read_table(spark, data_dir, "gazetteer")
-    explain = explain_chain(spark, data_dir)
+    reports, corpus = (read_table(spark, data_dir, name) for name in ("tagged_reports", "tagged_corpus"))
+    explain = explain_chain(spark, data_dir, SequenceTaggerModel.fit_corpus(reports, "pos", inputCol="checked", outputCol="pos", annotatorType="pos"))
     extra = PipelineModel([
         WordEmbeddingsModel(inputCol="checked", outputCol="embeddings").with_table(vectors.select("word", "vector")),
-        EntityTaggerModel.from_gazetteer(gazetteer),
+        SequenceTaggerModel.fit_corpus(corpus, "ner"),
     ])
     df = extra.transform(explain.transform(texts(spark, data_dir)))
     rows = token_rows(df, ["id"], aligned=["checked", "lemma", "stem", "pos", "embeddings", "ner"])
