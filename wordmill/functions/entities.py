@@ -12,6 +12,7 @@ gazetteer travels with the UDF only after its size has been checked.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from unicodedata import category
 
 import pandas as pd
@@ -36,18 +37,10 @@ def _starts_upper(token: str) -> bool:
     return bool(token) and category(token[0]) == "Lu"
 
 
-def tag_sentence(tokens: list[str], index: dict[tuple[str, ...], str], longest: int) -> list[str]:
-    """IOB2 tags for the tokens of one sentence."""
+def tag_sentence(tokens: list[str], phrase_at: Callable[[int], tuple[int, str] | None]) -> list[str]:
+    """IOB2 tags for the tokens of one sentence; ``phrase_at`` gives size and type of the longest phrase at a token."""
     n = len(tokens)
     tags = ["O"] * n
-
-    def phrase_at(i: int) -> tuple[int, str] | None:
-        for k in range(min(longest, n - i), 0, -1):
-            kind = index.get(tuple(tokens[i:i + k]))
-            if kind is not None:
-                return k, kind
-        return None
-
     i = 0
     while i < n:
         hit = phrase_at(i)
@@ -75,6 +68,17 @@ def tag_sentence(tokens: list[str], index: dict[tuple[str, ...], str], longest:
 def tag_tokens(tokens: list[str], sentence_ids: list[int], index: dict[tuple[str, ...], str]) -> list[str]:
     """IOB2 tags for a row's tokens; entities never cross a sentence."""
     longest = max((len(k) for k in index), default=0)
+
+    def phrase_in(sentence: list[str]):
+        def phrase_at(i: int) -> tuple[int, str] | None:
+            for k in range(min(longest, len(sentence) - i), 0, -1):
+                kind = index.get(tuple(sentence[i:i + k]))
+                if kind is not None:
+                    return k, kind
+            return None
+
+        return phrase_at
+
     out: list[str] = []
     start = 0
     n = len(tokens)
@@ -82,7 +86,7 @@ def tag_tokens(tokens: list[str], sentence_ids: list[int], index: dict[tuple[str
         stop = start
         while stop < n and sentence_ids[stop] == sentence_ids[start]:
             stop += 1
-        out.extend(tag_sentence(tokens[start:stop], index, longest))
+        out.extend(tag_sentence(tokens[start:stop], phrase_in(tokens[start:stop])))
         start = stop
     return out
 
@@ -105,6 +109,29 @@ def entity_tags(tokens: Column, sentence_ids: Column, index: dict[tuple[str, ...
     return _tags.asNondeterministic()(tokens, sentence_ids)
 
 
+def entity_tags_from_phrases(tokens: Column, sentence_ids: Column, phrases: Column) -> Column:
+    """The same tags from the phrases that begin in a row: ``array<struct<sentence,start,size,entry>>``, or null."""
+    _ship()
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def _tags(token_lists: pd.Series, sentence_lists: pd.Series, phrase_lists: pd.Series) -> pd.Series:
+        rows = []
+        for words, sentences, found in zip(token_lists, sentence_lists, phrase_lists, strict=True):
+            known = {(p["sentence"], p["start"]): (p["size"], p["entry"]) for p in found} if found is not None else {}
+            tags: list[str] = []
+            start = 0
+            while words is not None and start < len(words):
+                stop = start
+                while stop < len(words) and sentences[stop] == sentences[start]:
+                    stop += 1
+                tags += tag_sentence(list(words[start:stop]), lambda i, s=int(sentences[start]): known.get((s, i)))
+                start = stop
+            rows.append(tags)
+        return pd.Series(rows, dtype=object)
+
+    return _tags.asNondeterministic()(tokens, sentence_ids, phrases)
+
+
 def _ship() -> None:
     """Make this package importable by the Python workers that run the UDF."""
     from wordmill.session import ship_package

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.columns import evaluated_once
-from wordmill.functions.entities import entity_tags, phrase_index
+from wordmill.functions.entities import entity_tags, entity_tags_from_phrases, phrase_index
 from wordmill.operators.annotation import annotation, empty_annotations
-from wordmill.operators.models import TableModel
+from wordmill.operators.models import TableModel, numbered_rows
+from wordmill.operators.names import find_names, name_table
 
 
 class EntityTaggerModel(TableModel):
@@ -38,11 +39,19 @@ class EntityTaggerModel(TableModel):
         return cls(**kwargs).with_table(table)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        index = phrase_index([(r["phrase"], r["type"]) for r in self.inline_rows()])
         tok = F.col(self.getOrDefault("inputCol"))
         tags_col = "__ner_tags"
-        df = dataset.withColumn(tags_col, entity_tags(
-            tok.getField("result"), F.transform(tok, lambda t: t["metadata"]["sentence"].cast("int")), index))
+        words, sentences = tok.getField("result"), F.transform(tok, lambda t: t["metadata"]["sentence"].cast("int"))
+        if self.is_large():
+            rows = numbered_rows(dataset)
+            table = name_table(self.model_table, "phrase", F.struct("phrase", "type"))
+            found = find_names(rows.withColumn("token", tok), "__row", table)
+            phrase = F.struct("sentence", "start", "size", F.col("entry.type").alias("entry"))
+            df = rows.join(found.groupBy("__row").agg(F.collect_list(phrase).alias("__phrases")), "__row", "left")
+            df = df.withColumn(tags_col, entity_tags_from_phrases(words, sentences, F.col("__phrases"))).drop("__row", "__phrases")
+        else:
+            index = phrase_index([(r["phrase"], r["type"]) for r in self.inline_rows()])
+            df = dataset.withColumn(tags_col, entity_tags(words, sentences, index))
         ner = F.zip_with(tok, F.col(tags_col), lambda t, tag: annotation(
             "named_entity", t["begin"], t["end"], tag,
             F.create_map(F.lit("sentence"), t["metadata"]["sentence"], F.lit("word"), t["result"])))

@@ -6,22 +6,27 @@ loading reads both back, so a saved ``PipelineModel`` carries its model tables.
 
 Two ways apply a model table to text:
 
-* inline: a table of at most ``max_inline`` rows is collected once and becomes a literal
-  map in the plan, so applying it stays inside the row, needs no shuffle and also works on
-  a stream. The row count is checked before anything is collected.
-* join: beyond that bound, the tokens are exploded and joined with the table; the join is
-  broadcast only when the table's row count is below ``BROADCAST_ROWS`` and is a shuffle
-  join otherwise, with adaptive execution splitting hot keys.
+* inline: a table of at most ``maxInlineRows`` rows is collected once and travels with the
+  plan, so applying it stays inside the row, needs no shuffle and also works on a stream. The
+  row count is checked before anything is collected.
+* join: for a larger table, the different tokens of the texts are joined with it and the
+  answers with the texts. Both ways give the same rows. Streams do this batch by batch: see
+  ``streaming.runner.transformed``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.ml import Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.session import ensure_checkpoint_dir
+
 # Largest model table inlined into a plan as a literal map.
 MAX_INLINE_ROWS = 100_000
 # Largest model table broadcast to every task in a join.
@@ -66,6 +71,45 @@ def join_model(left: DataFrame, model: DataFrame, on, how: str = "left") -> Data
     return left.join(side, on=on, how=how)
 
 
+def numbered_rows(dataset: DataFrame) -> DataFrame:
+    """``dataset`` with a number for each row, written once so that the numbers stay."""
+    if dataset.isStreaming:
+        raise ModelTooLarge("a model of this size is applied to the micro-batches of a stream, not to the stream itself")
+    ensure_checkpoint_dir(dataset.sparkSession)
+    return dataset.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+
+
+def answers_by_join(dataset: DataFrame, tokens: str, answers: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
+    """Add ``out``: for each element of the array ``tokens`` its answer, or null.
+
+    ``answers`` gets the different elements as a column ``word`` and returns ``(word, answer)``; each
+    is looked up once, however often it occurs."""
+    rows = numbered_rows(dataset.withColumn("__tokens", F.expr(tokens)))
+    places = rows.select("__row", F.posexplode("__tokens").alias("place", "word"))
+    found = places.join(answers(places.select("word").where("word is not null").distinct()), "word").where("answer is not null")
+    of_row = found.groupBy("__row").agg(F.map_from_entries(F.collect_list(F.struct("place", "answer"))).alias("__of_row"))
+    joined = rows.join(of_row, "__row", "left")
+    # One pass over the answers in order, not a search for each token.
+    entries = F.array_sort(F.map_entries("__of_row"))
+    return joined.withColumn(out, _spread(F.size("__tokens"), entries["key"], entries["value"])).drop("__row", "__tokens", "__of_row")
+
+
+def _spread(size: Column, places: Column, values: Column) -> Column:
+    """An array of ``size`` strings with ``values`` at ``places`` and nulls elsewhere."""
+
+    @F.pandas_udf("array<string>")
+    def spread(sizes: pd.Series, at: pd.Series, found: pd.Series) -> pd.Series:
+        rows = []
+        for n, where, what in zip(sizes, at, found, strict=True):
+            row = [None] * max(0, int(n) if n == n and n is not None else 0)
+            for i, value in zip(where, what, strict=True) if where is not None else ():
+                row[i] = value
+            rows.append(row)
+        return pd.Series(rows, dtype=object)
+
+    return spread.asNondeterministic()(size, places, values)
+
+
 class _TableWriter(MLWriter):
     def __init__(self, instance: "TableModel"):
         super().__init__()
@@ -114,6 +158,14 @@ class TableModel(Model, MLReadable, MLWritable):
                                               type(self).__name__)
         return self._inline_cache
 
+    def is_large(self) -> bool:
+        """Whether the model table has too many rows to travel with the plan."""
+        try:
+            self.inline_rows()
+        except ModelTooLarge:
+            return True
+        return False
+
     def copy(self, extra=None):
         that = super().copy(extra)
         that.model_table = self.model_table

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from wordmill.functions.text import is_blank
 from wordmill.operators.annotation import DocumentAssembler, Finisher, SentenceDetector, Tokenizer
 from wordmill.operators.entities import EntityChunker, EntityTaggerModel
+from wordmill.operators.names import link_names
 from wordmill.operators.sentiment import LexiconSentimentModel
 from wordmill.sinks.keyed_store import KeyedStore
 from wordmill.sources.tables import work_partitions
@@ -65,6 +66,19 @@ def stream_entities(spark: SparkSession, source: TopicSource, gazetteer: DataFra
     return store.read().select("id", "text", "result", "entity_types")
 
 
+def stream_name_links(spark: SparkSession, source: TopicSource, table: DataFrame, out_path: str) -> DataFrame:
+    """Names of a catalogue in each record: (id, mention_idx, mention, entry). ``table`` comes from ``name_table``."""
+    base = PipelineModel(_base())
+
+    def link(batch: DataFrame, batch_id: int) -> None:
+        texts = base.transform(batch.dropDuplicates(["id"]).select("id", "text"))
+        runner.batch_folders(out_path + "/links")(link_names(texts, "id", table), batch_id)
+
+    runner.run(_topic_texts(spark, source), "stream_name_links", out_path + "/checkpoint", link)
+    links = spark.read.parquet(out_path + "/links")
+    return links.dropDuplicates(["id", "mention_idx"]).drop("batch")  # a record may come again in a later batch
+
+
 def enrich_chain(lexicon: DataFrame, gazetteer: DataFrame) -> PipelineModel:
     """Sentences and tokens once, then sentence sentiment and entities, then finished arrays."""
     return PipelineModel(_base() + [

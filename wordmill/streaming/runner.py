@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +59,16 @@ def fan_out(*sinks: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
     return on_batch
 
 
+def transformed(model: Transformer, sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Applies a model to each micro-batch before ``sink`` gets it, so that models of any size, which need joins, also serve streams."""
+    return lambda batch, batch_id: sink(model.transform(batch), batch_id)
+
+
+def batch_folders(path: str) -> Callable[[DataFrame, int], None]:
+    """A sink that reads nothing: each micro-batch has a folder of its own, which a replay replaces."""
+    return lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
 def show_batch(rows: int = 20, truncate: bool = True) -> Callable[[DataFrame, int], None]:
     """The console sink: print the first rows of each micro-batch."""
 
