@@ -38,7 +38,7 @@ mpl-1.1 | mozilla | mozilla public license | 1 1 | mpl 1 1 | mozilla org mpl( mp
 mpl-2.0 | mozilla | mozilla public license | 2( 0)? | mpl 2 0 | mozilla org (en us )?mpl 2 0
 epl-1.0 | eclipse | eclipse public license | 1( 0)? | epl 1 0 | eclipse org legal epl v10
 epl-2.0 | eclipse | eclipse public license | 2( 0)? | epl 2 0 | eclipse org legal epl 2 0
-eupl-1.2 | european | european union public licen[cs]e | 1 [12] | eupl 1 2 | joinup ec europa eu( [a-z]+)* eupl
+eupl-1.2 | european | european union public licen[cs]e | 1 [12] | eupl 1 2 | joinup ec europa eu(?: [a-z]+){0,12} eupl
 cddl-1.0 | distribution | common development and distribution license | 1( 0)? | cddl 1 0 | opensource org licenses? cddl 1 0
 cpl-1.0 | common | common public license | 1( 0)? | cpl 1 0 | opensource org licenses? cpl 1 0
 ms-pl | microsoft | microsoft public license | | ms pl | opensource org licenses? ms pl
