@@ -8,7 +8,6 @@ partition, offset, timestamp, timestampType``.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +61,10 @@ class TopicSource:
 
 
 def stream_glob(path: str) -> str:
-    """A path the file stream source accepts: a single file becomes a one-file glob."""
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    """``path`` as a pattern that matches it alone: the file stream source takes a single file only
+    through a pattern, and a folder either way. So no file system needs to be asked which it is."""
+    path = path.rstrip("/")
+    return path if path.endswith(("]", "*", "}")) else f"{path[:-1]}[{path[-1]}]"
 
 
 def record_id(df: DataFrame) -> DataFrame:
