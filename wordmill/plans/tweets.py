@@ -19,6 +19,7 @@ from wordmill.operators.models import TableModel, join_model
 from wordmill.operators.sentiment import LexiconSentimentModel
 from wordmill.operators.tagger import SequenceTaggerModel
 from wordmill.sinks import files
+from wordmill.session import work_path
 from wordmill.sources.tables import TWEETS_SCHEMA, dedupe, read_csv_strings, read_table, sql_over_view, tweet_texts
 
 
@@ -133,9 +134,11 @@ def spelling_model(spark: SparkSession, data_dir: str, annotated_texts: DataFram
     return SpellChecker(words).fit(annotated_texts)
 
 
-def fit_spelling_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = spelling_model(spark, data_dir, annotated(spark, data_dir))
-    return model.model_table.where(F.col("freq") > 0)
+def fit_spelling_dictionary(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Words of the fitted dictionary that occur in the tweets, read back from the table saved with the spelling stage."""
+    path = model_path or work_path(spark, "spelling-model")
+    spelling_model(spark, data_dir, annotated(spark, data_dir)).save(path)
+    return SpellCheckerModel.load(path).model_table.where(F.col("freq") > 0)
 
 
 def correct_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +242,6 @@ def tweet_user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit the tweet sentiment chain, save it with its model tables, load it by path and
     score the tweets with the loaded copy only."""
-    from wordmill.session import work_path
-
     path = model_path or work_path(spark, "tweet-sentiment-model")
     lexicon = read_table(spark, data_dir, "lexicon")
     fitted = Pipeline(stages=sentiment_chain(lexicon)).fit(texts(spark, data_dir))
@@ -272,8 +273,6 @@ def tweet_sentiment(spark: SparkSession, tweets_csv: str, lexicon: DataFrame, ou
 
 def csv_sink(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write (id, text, tokens as text) of every distinct tweet as CSV and read it back."""
-    from wordmill.session import work_path
-
     out_path = out_path or work_path(spark, "tweets-csv")
     df = Finisher(inputCols=["token"]).transform(annotated(spark, data_dir))
     files.write_csv(df.select("id", "text", F.col("finished_token").cast("string").alias("tokens_text")), out_path)

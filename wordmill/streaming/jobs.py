@@ -9,6 +9,8 @@ the input available now has been processed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,12 +135,21 @@ def stream_timed_append(spark: SparkSession, source: TopicSource, out_path: str,
     return spark.read.parquet(folder).select("id", "topic", "partition", "offset", "timestamp", "text")
 
 
-def topic_landing(spark: SparkSession, source: TopicSource, out_path: str) -> DataFrame:
-    """Land the topic stream exactly once in a Parquet table partitioned by event_date."""
+def topic_landing(spark: SparkSession, source: TopicSource, out_path: str,
+                  on_landed: Callable[[int, int], None] | None = None) -> DataFrame:
+    """Land the topic stream exactly once in a Parquet table partitioned by event_date.
+
+    ``on_landed`` is told how many rows each micro-batch received and landed, once they are written
+    and before the batch is recorded as done."""
     rows = source.read_stream(spark).withColumn("event_date", F.to_date(F.col("timestamp")))
     table = out_path + "/table"
-    runner.run(rows, "topic_landing", out_path + "/checkpoint", lambda batch, _id: land_batch(spark, batch, table),
-               output_mode="append")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        counts = land_batch(spark, batch, table)
+        if on_landed:
+            on_landed(*counts)
+
+    runner.run(rows, "topic_landing", out_path + "/checkpoint", land, output_mode="append")
     return spark.read.parquet(table).select("topic", "partition", "offset", "key", "value", "timestamp",
                                             "timestampType", "event_date")
 
