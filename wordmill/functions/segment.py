@@ -2,7 +2,7 @@
 
 Spark's regular-expression functions return matched strings but not their positions, and
 the annotation model needs zero-based inclusive code-point offsets into the original text.
-These two Arrow-batched pandas UDFs run ``regex.finditer`` over a batch of rows; Python
+These two Arrow-batched functions run ``regex.finditer`` over a batch of rows; Python
 string indices are code points, so the offsets need no conversion. Everything after them
 (exploding, lookups, scoring, finishing) is built-in Spark.
 """
@@ -12,10 +12,10 @@ from __future__ import annotations
 import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordmill.functions.patterns import SENTENCE_PATTERN, SENTENCE_TRIM, TOKEN_PATTERN
+from wordmill.functions.slices import sliced_udf
 
 SPAN = T.StructType(
     [
@@ -79,15 +79,11 @@ def sentence_spans(text: Column, pattern: str = SENTENCE_PATTERN) -> Column:
     """``array<struct<begin, end, result>>`` of the sentences of ``text``; empty for null."""
     _ship()
 
-    @F.pandas_udf(SPANS)
-    def _sentences(texts: pd.Series) -> pd.Series:
-        return pd.Series(
-            [[{"begin": b, "end": e, "result": s} for b, e, s in find_sentences(t, pattern)] for t in texts]
-        )
+    @sliced_udf(SPANS)
+    def _sentences(texts: pd.Series) -> list:
+        return [find_sentences(t, pattern) for t in texts]
 
-    # Kept non-deterministic so the optimizer evaluates it once, in its own projection,
-    # instead of inlining it into later expressions or higher-order function lambdas.
-    return _sentences.asNondeterministic()(text)
+    return _sentences(text)
 
 
 def token_spans(sentences: Column, begins: Column, pattern: str = TOKEN_PATTERN) -> Column:
@@ -98,24 +94,17 @@ def token_spans(sentences: Column, begins: Column, pattern: str = TOKEN_PATTERN)
     """
     _ship()
 
-    @F.pandas_udf(TOKEN_SPANS)
-    def _tokens(sentence_lists: pd.Series, begin_lists: pd.Series) -> pd.Series:
+    @sliced_udf(TOKEN_SPANS)
+    def _tokens(sentence_lists: pd.Series, begin_lists: pd.Series) -> list:
         rows = []
         for sents, begs in zip(sentence_lists, begin_lists):
             if sents is None or begs is None:
                 rows.append([])
                 continue
-            rows.append(
-                [
-                    {"begin": b, "end": e, "result": tok, "sentence": i}
-                    for b, e, tok, i in find_tokens(list(sents), [int(x) for x in begs], pattern)
-                ]
-            )
-        return pd.Series(rows)
-
-    # Kept non-deterministic so the optimizer evaluates it once, in its own projection,
-    # instead of inlining it into later expressions or higher-order function lambdas.
-    return _tokens.asNondeterministic()(sentences, begins)
+            rows.append(find_tokens(list(sents), [int(x) for x in begs], pattern))
+        return rows
+
+    return _tokens(sentences, begins)
 
 
 def _ship() -> None:
