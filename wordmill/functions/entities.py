@@ -6,7 +6,7 @@ more tokens that start with an upper-case letter, stopping before a token where
 matches, is ``MISC``. Scanning resumes after an entity. Tags are IOB2.
 
 The scan is sequential with look-ahead, which Spark's array functions cannot express without
-quadratic copying, so it runs as an Arrow-batched pandas UDF over a row's token strings; the
+quadratic copying, so it runs as an Arrow-batched function over a row's token strings; the
 gazetteer travels with the UDF only after its size has been checked.
 """
 
@@ -17,10 +17,10 @@ from unicodedata import category
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordmill.functions.segment import find_tokens
+from wordmill.functions.slices import sliced_udf
 
 
 def phrase_index(rows: list[tuple[str, str]]) -> dict[tuple[str, ...], str]:
@@ -95,26 +95,22 @@ def entity_tags(tokens: Column, sentence_ids: Column, index: dict[tuple[str, ...
     """``array<string>`` of IOB2 tags aligned with ``tokens``."""
     _ship()
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _tags(token_lists: pd.Series, sentence_lists: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                [] if toks is None else tag_tokens(list(toks), [int(s) for s in sids], index)
-                for toks, sids in zip(token_lists, sentence_lists)
-            ]
-        )
+    @sliced_udf(T.ArrayType(T.StringType()))
+    def _tags(token_lists: pd.Series, sentence_lists: pd.Series) -> list:
+        return [
+            [] if toks is None else tag_tokens(list(toks), [int(s) for s in sids], index)
+            for toks, sids in zip(token_lists, sentence_lists)
+        ]
 
-    # Kept non-deterministic so the optimizer evaluates it once, in its own projection,
-    # instead of inlining it into later expressions or higher-order function lambdas.
-    return _tags.asNondeterministic()(tokens, sentence_ids)
+    return _tags(tokens, sentence_ids)
 
 
 def entity_tags_from_phrases(tokens: Column, sentence_ids: Column, phrases: Column) -> Column:
     """The same tags from the phrases that begin in a row: ``array<struct<sentence,start,size,entry>>``, or null."""
     _ship()
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _tags(token_lists: pd.Series, sentence_lists: pd.Series, phrase_lists: pd.Series) -> pd.Series:
+    @sliced_udf(T.ArrayType(T.StringType()))
+    def _tags(token_lists: pd.Series, sentence_lists: pd.Series, phrase_lists: pd.Series) -> list:
         rows = []
         for words, sentences, found in zip(token_lists, sentence_lists, phrase_lists, strict=True):
             known = {(p["sentence"], p["start"]): (p["size"], p["entry"]) for p in found} if found is not None else {}
@@ -127,9 +123,9 @@ def entity_tags_from_phrases(tokens: Column, sentence_ids: Column, phrases: Colu
                 tags += tag_sentence(list(words[start:stop]), lambda i, s=int(sentences[start]): known.get((s, i)))
                 start = stop
             rows.append(tags)
-        return pd.Series(rows, dtype=object)
+        return rows
 
-    return _tags.asNondeterministic()(tokens, sentence_ids, phrases)
+    return _tags(tokens, sentence_ids, phrases)
 
 
 def _ship() -> None:
