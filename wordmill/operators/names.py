@@ -1,9 +1,9 @@
 """Names of a catalogue of any size, found in texts by joins.
 
-The catalogue is a table with a row for each name, cut into tokens. A text position is looked up in
-two steps, as in a trie: its token gives the lengths of the names that begin with it, and each of
-these gives a run of tokens that is a name or not. A small filter of first tokens, whose size does
-not depend on the catalogue, keeps most positions out of the joins.
+The catalogue is a table with a row for each name, cut into tokens. A filter of all names and their
+beginnings, whose size does not depend on the catalogue, goes through the tokens of a text as through
+a trie. Only the runs of tokens that it takes for names are joined with the catalogue, which decides.
+So what is shuffled grows with the mentions, not with the texts.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.columns import evaluated_once
+from wordmill.functions.slices import sliced_udf
 from wordmill.operators.annotation import DocumentAssembler, Tokenizer, with_nested_tokens
+from wordmill.operators.models import join_model
 from wordmill.session import ship_package
 
-FILTER_BITS = 1 << 20
+FILTER_BITS = 1 << 25
+_BITMAP_BITS = 1 << 15  # of one value of Spark's bitmap_construct_agg
 
 
 def name_table(names: DataFrame, name_col: str, entry: Column) -> DataFrame:
@@ -29,25 +32,57 @@ def name_table(names: DataFrame, name_col: str, entry: Column) -> DataFrame:
     return words.groupBy("words").agg(F.min("entry").alias("entry")).select(F.get("words", 0).alias("first"), "words", "entry")
 
 
-def _possible_starts(table: DataFrame) -> Callable[[Column], Column]:
-    """Places in an array of tokens where a name may begin; errs only by naming others too."""
-    place = F.crc32(F.col("first").cast("binary")) % FILTER_BITS
-    rows = table.select((place / 8).cast("int").alias("byte"), F.call_function("shiftleft", F.lit(1), (place % 8).cast("int")).alias("bit")) \
-        .groupBy("byte").agg(F.bit_or("bit").alias("bits")).collect()
+def _possible_names(table: DataFrame) -> Callable[[Column], Column]:
+    """``array<struct<start, size>>``: runs in an array of tokens that may be names; errs only by naming others too.
+
+    The filter holds the tokens of each beginning of a name, a line feed after each, and those of each whole name with
+    one more; no token has a line feed."""
+    beginnings = F.transform(F.sequence(F.lit(1), F.size("words")), lambda n: F.array_join(F.slice("words", F.lit(1), n), "\n"))
+    marks = F.concat(beginnings, F.array(F.concat(F.array_join("words", "\n"), F.lit("\n"))))
+    place = F.crc32(F.concat("mark", F.lit("\n")).cast("binary")) % FILTER_BITS
+    bitmaps = table.select(F.explode(marks).alias("mark")).select(F.floor(place / _BITMAP_BITS).alias("block"), (place % _BITMAP_BITS).alias("bit")) \
+        .groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
     held = bytearray(FILTER_BITS // 8)
-    for row in rows:
-        held[row["byte"]] = row["bits"]
+    for row in bitmaps:
+        at = row["block"] * _BITMAP_BITS // 8
+        held[at : at + len(row["bits"])] = row["bits"]
     held = bytes(held)
 
-    @F.pandas_udf("array<int>")
-    def starts(tokens: pd.Series) -> pd.Series:
-        def may_begin(word: str) -> int:
-            place = zlib.crc32(word.encode()) % FILTER_BITS
-            return held[place >> 3] >> (place & 7) & 1
+    def known(mark: int) -> int:
+        place = mark % FILTER_BITS
+        return held[place >> 3] >> (place & 7) & 1
+
+    def runs(words: list[bytes]) -> list[tuple[int, int]]:
+        found = []
+        for start in range(len(words)):
+            mark = 0
+            for stop in range(start, len(words)):
+                mark = zlib.crc32(words[stop], mark)
+                if not known(mark):
+                    break
+                if known(zlib.crc32(b"\n", mark)):
+                    found.append((start, stop - start + 1))
+        return found
+
+    @sliced_udf("array<struct<start:int,size:int>>")
+    def possible(tokens: pd.Series) -> list:
+        return [runs([word.encode() + b"\n" for word in words]) for words in tokens]
 
-        return pd.Series([[i for i, word in enumerate(words) if may_begin(word)] for words in tokens], dtype=object)
+    return possible
 
-    return starts
+
+def _mentions(texts: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """``(key, sentence, start, size, mention, entry)``: every name at every token where it begins."""
+    ship_package(texts.sparkSession)
+    possible = _possible_names(table)
+    nested = with_nested_tokens(texts.select(key, "sentence", "token"), out="__nested").select(key, F.explode("__nested").alias("n"))
+    found = nested.withColumn("runs", possible(F.col("n.tokens.result"))).where(F.size("runs") > 0).select(key, "n", F.explode("runs").alias("run"))
+    first, last = F.get("n.tokens", F.col("run.start")), F.get("n.tokens", F.col("run.start") + F.col("run.size") - 1)
+    tried = found.select(
+        key, F.col("n.sentence_idx").alias("sentence"), "run.start", "run.size",
+        F.slice("n.tokens.result", F.col("run.start") + 1, F.col("run.size")).alias("words"),
+        F.substring("n.sentence.result", first["begin"] - F.col("n.sentence.begin") + 1, last["end"] - first["begin"] + 1).alias("mention"))
+    return join_model(tried, table.select("words", "entry"), "words", "inner").drop("words")
 
 
 def find_names(texts: DataFrame, key: str, table: DataFrame) -> DataFrame:
@@ -56,43 +91,27 @@ def find_names(texts: DataFrame, key: str, table: DataFrame) -> DataFrame:
     ``texts`` has sentence and token annotations and unique keys; ``table`` comes from ``name_table``.
     Names do not cross sentences. ``mention`` is the original text from the first to the last token.
     """
-    longest = table.agg(F.max(F.size("words"))).first()[0] or 1
-    ship_package(texts.sparkSession)
-    starts = _possible_starts(table)
-    nested = with_nested_tokens(texts.select(key, "sentence", "token"), out="__nested").select(key, F.explode("__nested").alias("n"))
-    words = nested.select(key, "n", evaluated_once(F.col("n.tokens.result")).alias("words"))
-    found = words.select(key, "n", "words", F.explode(starts("words")).alias("start"))
-    run = F.slice("n.tokens", F.col("start") + 1, F.lit(longest))
-    begin = F.get("n.tokens", F.col("start"))["begin"]
-    candidates = found.select(
-        key, F.col("n.sentence_idx").alias("sentence"), "start", F.get("words", F.col("start")).alias("first"), F.slice("words", F.col("start") + 1, F.lit(longest)).alias("run"),
-        F.transform(run, lambda t: t["end"] - begin + 1).alias("lengths"),
-        F.substring("n.sentence.result", begin - F.col("n.sentence.begin") + 1, F.element_at(run, -1)["end"] - begin + 1).alias("text"))
-    sizes = table.groupBy("first").agg(F.collect_set(F.size("words")).alias("sizes"))
-    tried = candidates.join(sizes, "first").withColumn("size", F.explode("sizes")).where(F.col("size") <= F.size("run")).select(
-        key, "sentence", "start", "size", F.slice("run", F.lit(1), F.col("size")).alias("words"),
-        F.substring("text", F.lit(1), F.get("lengths", F.col("size") - 1)).alias("mention"))
-    hits = tried.join(table.select("words", "entry"), "words")
-    best = hits.groupBy(key, "sentence", "start").agg(F.max_by(F.struct("size", "mention", "entry"), "size").alias("best"))
+    best = _mentions(texts, key, table).groupBy(key, "sentence", "start").agg(F.max_by(F.struct("size", "mention", "entry"), "size").alias("best"))
     return best.select(key, "sentence", "start", "best.*")
 
 
 def link_names(texts: DataFrame, key: str, table: DataFrame) -> DataFrame:
-    """``(key, mention_idx, mention, entry)``: names from the left, each beginning after the one before."""
-    ship_package(texts.sparkSession)
+    """``(key, mention_idx, mention, entry)``: names from the left, the longest at a token, each beginning after the one before."""
 
-    @F.pandas_udf("array<boolean>")
-    def kept(sentences: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
+    @sliced_udf("array<boolean>")
+    def kept(sentences: pd.Series, starts: pd.Series, sizes: pd.Series) -> list:
         def one(places: zip) -> list[bool]:
             found, end = [], (-1, 0)
             for sentence, start, size in places:
-                found.append(sentence > end[0] or start >= end[1])
+                found.append(bool(sentence > end[0] or start >= end[1]))
                 end = (sentence, start + size) if found[-1] else end
             return found
 
-        return pd.Series([one(zip(*row, strict=True)) for row in zip(sentences, starts, sizes, strict=True)], dtype=object)
+        return [one(zip(*row, strict=True)) for row in zip(sentences, starts, sizes, strict=True)]
 
-    every = find_names(texts, key, table).groupBy(key).agg(F.array_sort(F.collect_list(F.struct("sentence", "start", "size", "mention", "entry"))).alias("m"))
-    chosen = every.withColumn("kept", kept("m.sentence", "m.start", "m.size"))
+    # Of the names at one token the longest comes first, and the others begin before its end.
+    mention = F.struct("sentence", "start", (-F.col("size")).alias("order"), "size", "mention", "entry")
+    every = _mentions(texts, key, table).groupBy(key).agg(F.array_sort(F.collect_list(mention)).alias("m"))
+    chosen = every.withColumn("kept", kept(F.col("m.sentence"), F.col("m.start"), F.col("m.size")))
     links = F.filter("m", lambda m, i: F.get("kept", i))
     return chosen.select(key, F.posexplode(links).alias("mention_idx", "m")).select(key, F.col("mention_idx").cast("int"), "m.mention", "m.entry")

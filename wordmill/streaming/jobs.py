@@ -22,7 +22,7 @@ from wordmill.operators.entities import EntityChunker, EntityTaggerModel
 from wordmill.operators.names import link_names
 from wordmill.operators.sentiment import LexiconSentimentModel
 from wordmill.sinks.keyed_store import KeyedStore
-from wordmill.sources.tables import work_partitions
+from wordmill.sources.tables import dedupe, work_partitions
 from wordmill.sources.topic import RECORD_KEYS, TopicSource, decoded, record_id
 from wordmill.streaming import runner
 from wordmill.streaming.landing import land_batch
@@ -73,10 +73,11 @@ def stream_name_links(spark: SparkSession, source: TopicSource, table: DataFrame
     base = PipelineModel(_base())
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        texts = base.transform(batch.dropDuplicates(["id"]).select("id", "text"))
+        texts = base.transform(dedupe(batch, ["id"]))
         runner.batch_folders(out_path + "/links")(link_names(texts, "id", table), batch_id)
 
-    runner.run(_topic_texts(spark, source), "stream_name_links", out_path + "/checkpoint", link)
+    texts = decoded(record_id(source.read_stream(spark))).select("id", "text")
+    runner.run(texts, "stream_name_links", out_path + "/checkpoint", link)
     links = spark.read.parquet(out_path + "/links")
     return links.dropDuplicates(["id", "mention_idx"]).drop("batch")  # a record may come again in a later batch
 
