@@ -74,3 +74,17 @@ def test_keyed_store_keeps_latest_row_within_a_batch(spark):
     rows = spark.createDataFrame([("a", 2, "new"), ("a", 1, "old"), ("b", 1, "y")], "id string, at int, v string")
     store.upsert(rows.repartition(3), 0)
     assert sorted((r.id, r.v) for r in store.read().collect()) == [("a", "new"), ("b", "y")]
+
+
+def test_many_small_drop_files_make_one_batch(spark):
+    folder, out = tempfile.mkdtemp(prefix="drops-"), tempfile.mkdtemp(prefix="posts-")
+    for i in range(40):
+        # Posts made up for the test; each file has one of its own and one that all files have.
+        with open(f"{folder}/drop-{i:02d}.csv", "w") as f:
+            f.write(f'id,text\np{i},Good day\nshared,"text {i}"\n')
+        os.utime(f"{folder}/drop-{i:02d}.csv", (1_700_000_000 + i, 1_700_000_000 + i))
+    lexicon = spark.createDataFrame([("good", 1)], "word string, polarity int")
+    gazetteer = spark.createDataFrame([("Port Lunda", "LOC")], "phrase string, type string")
+    stored = {r.id: r.text for r in jobs.stream_enrich_store(spark, folder, lexicon, gazetteer, out, show=False).collect()}
+    assert stored == {f"p{i}": "Good day" for i in range(40)} | {"shared": "text 39"}
+    assert len(os.listdir(out + "/quarantine")) == 1

@@ -44,8 +44,9 @@ class KeyedStore:
         fresh = self.latest_per_key(rows).withColumn(BATCH, F.lit(int(batch)).cast("long"))
         stored = self._stored()
         if stored is not None:
-            seen = stored.select(*self.key, *self.order, F.col(BATCH).alias("__seen"))
-            cond = [fresh[k].eqNullSafe(seen[k]) for k in self.key + self.order] + [seen["__seen"] >= fresh[BATCH]]
+            # Batches come in order, so this reads hardly anything but the statistics of the files.
+            seen = stored.where(F.col(BATCH) >= int(batch)).select(*self.key, *self.order)
+            cond = [fresh[k].eqNullSafe(seen[k]) for k in self.key + self.order]
             fresh = fresh.join(seen, cond, "left_anti")
         fresh.write.mode("append").parquet(self.path)
 

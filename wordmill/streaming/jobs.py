@@ -92,16 +92,17 @@ def enrich_chain(lexicon: DataFrame, gazetteer: DataFrame) -> PipelineModel:
 
 
 def stream_enrich_store(spark: SparkSession, drop_folder: str, lexicon: DataFrame, gazetteer: DataFrame,
-                        out_path: str, files_per_trigger: int = 16, show: bool = True) -> DataFrame:
+                        out_path: str, bytes_per_trigger: int = 1 << 30, show: bool = True) -> DataFrame:
     """Stream CSV drop files (header id,text; quoted multi-line cells) into the post store.
 
     Each micro-batch is computed once, persisted, upserted by id into the keyed store,
     shown, and released. Rows without an id go to a quarantine folder. Within and across
-    batches the row from the file that landed last wins (file modification time)."""
+    batches the row from the file that landed last wins (file modification time). A
+    micro-batch takes files by their bytes, as each has a fixed cost and drop files are small."""
     from wordmill.sources.tables import CSV_OPTIONS
 
     stream = spark.readStream.schema(POSTS_SCHEMA).options(**CSV_OPTIONS) \
-        .option("maxFilesPerTrigger", str(files_per_trigger)).csv(drop_folder)
+        .option("maxBytesPerTrigger", str(bytes_per_trigger)).csv(drop_folder)
     stream = stream.select("id", "text", F.col("_metadata.file_modification_time").alias("landed"),
                            F.col("_metadata.file_name").alias("file")).repartition(work_partitions(spark), "id")
     enriched = enrich_chain(lexicon, gazetteer).transform(stream).select(
