@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from wordmill.functions.sequence import best_tags
+from wordmill.functions import sequence
+from wordmill.functions.sequence import BUCKETS, best_tags, feature_buckets, tag_words
 from wordmill.operators import tagger
 from wordmill.operators.entities import EntityTaggerModel
 from wordmill.plans import training, tweets
@@ -91,3 +92,30 @@ def test_explain_with_trained_taggers(spark, sf0001):
     both = got.merge(plain, on=keys)
     assert (both.lemma_x == both.lemma_y).all() and (both.pos_x != both.pos_y).any() and (got.pos[got.token == "."] == ".").mean() > 0.8
     assert got.pos.notna().all() and got.tag.notna().all()
+
+
+def _one_by_one(sentences, weights, seed):
+    """The averaged perceptron in plain steps: each sentence is tagged with the weights that the one before left."""
+    now, behind = weights.copy(), np.zeros_like(weights)
+    for step, k in enumerate(np.random.default_rng(seed).permutation(len(sentences)), 1):
+        words, gold = sentences[k]
+        found = tag_words([words], now)
+        for tags, change in ((gold, 1), (found, -1)) if found != gold else ():
+            for before, buckets, tag in zip([weights.shape[1], *tags], feature_buckets([words]), tags):
+                for row in (*buckets, BUCKETS + before):
+                    now[row, tag] += change
+                    behind[row, tag] += change * step
+    return now - behind / (len(sentences) + 1)
+
+
+def test_sentences_learned_together_give_the_weights_of_one_by_one(monkeypatch):
+    draw = random.Random(3)
+    corpus = [([f"w{t}{draw.randrange(9)}" for t in tags], tags) for _ in range(400) for tags in [[draw.randrange(3) for _ in range(draw.randrange(7))]]]
+    weights = np.zeros((BUCKETS + 4, 3), np.float32)
+    expected = _one_by_one(corpus, weights, 5)
+    calls, decode = [], sequence.best_tags
+    monkeypatch.setattr(sequence, "best_tags", lambda *a: calls.append(1) or decode(*a))
+    assert np.array_equal(sequence.learned(corpus, weights, 5), expected) and expected.any()
+    assert len(calls) < len(corpus) / 2  # not a call for each sentence
+    words = [w for w, _ in corpus]
+    assert tag_words(words, expected) == [t for w in words for t in tag_words([w], expected)]
