@@ -11,6 +11,7 @@ from wordmill.functions import sequence
 from wordmill.functions.sequence import BUCKETS, best_tags, feature_buckets, tag_words
 from wordmill.operators import tagger
 from wordmill.operators.entities import EntityTaggerModel
+from wordmill.operators.lookups import WordEmbeddingsModel
 from wordmill.plans import training, tweets
 from wordmill.session import work_path
 
@@ -119,3 +120,17 @@ def test_sentences_learned_together_give_the_weights_of_one_by_one(monkeypatch):
     assert len(calls) < len(corpus) / 2  # not a call for each sentence
     words = [w for w, _ in corpus]
     assert tag_words(words, expected) == [t for w in words for t in tag_words([w], expected)]
+
+
+def test_all_sentences_are_decoded_at_once(monkeypatch):
+    calls, decode = [], sequence.best_tags
+    monkeypatch.setattr(sequence, "best_tags", lambda *a: calls.append(1) or decode(*a))
+    weights = np.random.default_rng(1).normal(size=(BUCKETS + 4, 3)).astype(np.float32)
+    assert len(tag_words([["a", "b"], [], ["c"]] * 50, weights)) == 150 and len(calls) == 1
+
+
+def test_known_words_get_their_vectors(spark):
+    table = spark.createDataFrame([("cat", [0.1, 2.0]), ("mat", [3.0, -4.5])], "word string, vector array<float>")
+    rows = spark.createDataFrame([(["Cat", "dog"],), ([],), (["mat"],)], "words array<string>").withColumn("token", tagger.word_tokens(F.col("words")))
+    got = [[(list(a.embeddings), a.metadata["isOOV"]) for a in r.embeddings] for r in WordEmbeddingsModel(dimension=2).with_table(table).transform(rows).collect()]
+    assert got == [[([np.float32(0.1), 2.0], "false"), ([0.0, 0.0], "true")], [], [([3.0, -4.5], "false")]]
